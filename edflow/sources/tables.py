@@ -35,7 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
 
     Defaults keep text exactly: a header line, ``"`` quoting and escaping,
     multi-line values, no white-space trimming, and the empty string distinct
-    from null (null is an unquoted empty field, empty text a quoted one).
+    from null.  :func:`write_csv` writes null as an unquoted empty field and
+    empty text as ``""``; reading with a null marker other than the empty
+    string keeps the two apart.  The marker ``\\N`` itself reads as null.
     """
     defaults = {
         "header": "true",
@@ -44,8 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
-        "emptyValue": '""',
+        "nullValue": "\\N",
         "mode": "FAILFAST",
         "encoding": "UTF-8",
     }
