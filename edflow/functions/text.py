@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 # '@059@' -> ';', '@092@' -> backslash.
 ESCAPES = (("/nl/", "\\n"), ("@047@", "/"), ("@059@", ";"), ("@092@", "\\"))
 
-_WS_RUN = r"(?U)\s+"
+# A run of two or more white-space characters, or a single one that is not a plain space:
+# exactly the runs that collapsing changes, so ordinary single spaces are left alone.
+_WS_RUN = r"(?U)\s{2,}|[^\S ]"
 _WS_EDGES = r"(?U)^\s+|\s+$"
 
 

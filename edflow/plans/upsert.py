@@ -45,7 +45,7 @@ def upsert(
     merged = latest_version(before, reload.select(*schema.fieldNames()), keys, newest_first)
     sort_keys = [k for k in keys if k != partition_col]
     (
-        merged.repartitionByRange(partition_col, *sort_keys)
+        merged.repartition(partition_col, *sort_keys)
         .sortWithinPartitions(partition_col, *sort_keys)
         .write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     )

@@ -83,14 +83,15 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, sort_by: Iter
     """Replace, in the table at ``path``, every partition present in ``df``.
 
     Partitions absent from ``df`` are left as stored (dynamic overwrite).
-    With ``sort_by``, rows are range-partitioned on (partition, sort keys):
-    a large partition is spread over many tasks, each task writes into few
-    partitions, and sorted files give Parquet min/max data skipping.
+    With ``sort_by``, rows are hash-partitioned on (partition, sort keys), so
+    a large partition is spread over many tasks, and sorted within each file
+    for Parquet min/max data skipping.  (Range partitioning would sample the
+    input first, running the whole upstream plan twice.)
     """
     out = df
     if sort_by:
         keys = [partition_col, *sort_by]
-        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out = df.repartition(*keys).sortWithinPartitions(*keys)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
