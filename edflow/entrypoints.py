@@ -180,6 +180,11 @@ def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
     return kpis.arrivals_by_period(_model(spark, root).stays, WEEKLY_VIEW, require_arrival=True)
 
 
+def length_of_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Discharged stays per site, arrival day and length-of-stay band, with each band's share."""
+    return kpis.stay_length_bands(_model(spark, root).stays, kpis.DAY)
+
+
 # --- presence, rooms and staff -------------------------------------------------
 
 def hourly_census(spark: SparkSession, root: str) -> DataFrame:

@@ -222,3 +222,24 @@ def daily_overview(stays: DataFrame, query: PeriodQuery = DAY) -> DataFrame:
         ).alias("share_no_diagnosis"),
         F.median("d_triage").cast("double").alias("median_triage"),
     )
+
+
+# Length-of-stay bands, in minutes from arrival to exit: (label, upper bound exclusive).
+STAY_LENGTH_BANDS = (("under_4h", 240), ("4h_to_8h", 480), ("8h_to_24h", 1440), ("24h_and_more", None))
+
+
+def stay_length_bands(stays: DataFrame, query: PeriodQuery = DAY, bands=STAY_LENGTH_BANDS) -> DataFrame:
+    """Discharged stays per (site, period, length band), with the band's share of the group's discharged stays.
+
+    The length is ``d_exit`` (elapsed minutes from arrival to exit); stays
+    without both times are left out.  A negative length (exit logged before
+    arrival) falls in the first band, as the delay is kept as recorded.
+    """
+    kept = with_period(stays.where(F.col("d_exit").isNotNull()), query)
+    band = None
+    for label, upper in bands:
+        cond = F.col("d_exit") < upper if upper is not None else F.lit(True)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    counted = kept.withColumn("band", band).groupBy("site", "period", "band").agg(F.count(F.lit(1)).alias("n_stays"))
+    total = Window.partitionBy("site", "period")
+    return counted.withColumn("share", (F.col("n_stays") / F.sum("n_stays").over(total)).cast("double"))

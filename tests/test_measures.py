@@ -116,3 +116,21 @@ def test_location_interval_golden(spark):
     assert (r["started_at"], r["ended_at"]) == (datetime(2025, 1, 1, 10, 0), datetime(2025, 1, 1, 13, 0))
     occ = sorted(x["hour"] for x in occupancy.hourly_occupancy(occupancy.location_intervals(moves, boxes, st)).collect())
     assert occ == [10, 11, 12, 13]
+
+
+def test_stay_length_bands_match_brute_force(spark):
+    rnd = random.Random(3)
+    t = datetime(2025, 1, 1, 8, 0)
+    data = [(rnd.choice(["A", None]), f"s{i}", t + timedelta(days=rnd.randint(0, 2)), rnd.choice([None, -5, 100, 239, 240, 479, 480, 1439, 1440, 5000]))
+            for i in range(400)]
+    df = spark.createDataFrame(data, "site string, stay_id string, arrived_at timestamp_ntz, d_exit bigint")
+    got = {(r["site"], r["period"], r["band"]): (r["n_stays"], round(r["share"], 9)) for r in kpis.stay_length_bands(df).collect()}
+    want, totals = {}, {}
+    for s, _, a, d in data:
+        if d is None:
+            continue
+        band = "under_4h" if d < 240 else "4h_to_8h" if d < 480 else "8h_to_24h" if d < 1440 else "24h_and_more"
+        day = datetime(a.year, a.month, a.day)
+        want[(s, day, band)] = want.get((s, day, band), 0) + 1
+        totals[(s, day)] = totals.get((s, day), 0) + 1
+    assert got == {k: (n, round(n / totals[k[:2]], 9)) for k, n in want.items()}
