@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from edflow.llm.frames import packed, parts, unpacked
 from edflow.llm.gram_counts import Commonness, commonness
-from edflow.llm.words import KEEP, SPACED, Words, joined, split, text_slices
+from edflow.llm.words import KEEP, SPACED, Words, covered, equal_groups, joined, split, text_slices
 
 WINDOW = 13
 MINIMISER_WORDS = 3
@@ -49,20 +49,10 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
-def _equal_groups(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose hash occurs twice or more, in order of their hash, and the number of their group."""
-    order = np.argsort(grams)
-    ranked = grams[order]
-    new = np.ones(len(ranked) + 1, dtype=bool)
-    new[1:-1] = ranked[1:] != ranked[:-1]
-    twice = ~(new[:-1] & new[1:])
-    return order[twice], np.cumsum(new[:-1])[twice]
-
-
 def _repeated(words: Words, grams: np.ndarray, whole: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
     """Windows (positions of their first word) that also start in a text with a smaller id; compared byte by byte."""
     at = np.flatnonzero(whole)
-    inside, group = _equal_groups(grams[at])
+    inside, group = equal_groups(grams[at])
     at = at[inside]
     if not len(at):
         return at
@@ -182,10 +172,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = rows.column("spans").slice(row, to - row)
             of = np.repeat(np.arange(to - row), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
             flat = spans.flatten()
-            change = np.zeros(len(words.hash) + 1, dtype=np.int64)
-            np.add.at(change, origin[of] + flat.field("start").to_numpy(), 1)
-            np.add.at(change, origin[of] + flat.field("stop").to_numpy(), -1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = covered(origin[of] + flat.field("start").to_numpy(), origin[of] + flat.field("stop").to_numpy(), len(words.hash))
             kept = Words(data, bounds, words.hash[~gone], words.start[~gone], words.end[~gone], words.text[~gone])
             text, at = joined(kept)
             text, edge = text.tobytes(), at[np.concatenate([[0], np.cumsum(kept.per_text)])].tolist()

@@ -131,3 +131,19 @@ def joined(words: Words, fold: np.ndarray = KEEP) -> tuple[np.ndarray, np.ndarra
     out = fold[words.data[np.minimum(source, max(0, len(words.data) - 1))]] if len(words.data) else np.zeros(0, np.uint8)
     out[at[1:] - 1] = 32
     return out, at
+
+
+def equal_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions whose hash occurs twice or more, in order of their hash, and the number of their group."""
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    new = np.ones(len(ranked) + 1, dtype=bool)
+    new[1:-1] = ranked[1:] != ranked[:-1]
+    twice = ~(new[:-1] & new[1:])
+    return order[twice], np.cumsum(new[:-1])[twice]
+
+
+def covered(start: np.ndarray, stop: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in one of the spans."""
+    change = np.bincount(start, minlength=total + 1) - np.bincount(stop, minlength=total + 1)
+    return np.cumsum(change)[:total] > 0
