@@ -8,76 +8,158 @@ where the bit counts of hashed bitmaps bound the overlap from above before the s
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edflow.llm.components import components
 from edflow.llm.frames import parts, stored
-from edflow.llm.gram_counts import Commonness, commonness
 from edflow.llm.words import LOWER, SPACED, split, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
 # Shingles that one task compares at once.
 TILE_SHINGLES = 2_000_000
+# Bytes of text for each bucket in which shingles are counted.
+BUCKET_BYTES = 12_000_000
 
+_CODE = np.uint64((1 << 40) - 1)
+_NOWHERE = np.uint32(0xFFFFFFFF)
+_INFO = pa.struct([("sizes", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64())), ("digests", pa.binary()), ("many", pa.binary())])
+_INFO_SQL = "info struct<sizes: array<long>, ids: array<long>, digests: binary, many: binary>"
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+
+def _slice_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; of fewer words than a shingle has, their whole sequence."""
-    for row, to, data, bounds in text_slices(texts):
-        words = split(data, bounds, SPACED, LOWER)
-        grams, _ = words.grams(SHINGLE_WORDS)
-        edge = np.concatenate([[0], np.cumsum(words.per_text)])
-        for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
-            if b - a >= SHINGLE_WORDS:
-                yield np.unique(grams[a : b - SHINGLE_WORDS + 1])
-            elif b > a:
-                whole = hashlib.blake2b(words.hash[a:b].tobytes(), digest_size=8).digest()
-                yield np.frombuffer(whole, dtype=np.uint64)
-            else:
-                yield words.hash[:0]
-
-
-def _describe(common: Commonness, share: Fraction):
-    """Size, digest and rarest shingles of each text's set.
-
-    Sets that reach the similarity have ``share`` of the larger one in common, so they share one of the rarest
-    ``n - ceil(share * n) + 1`` shingles of either.
+    words = split(data, bounds, SPACED, LOWER)
+    grams, _ = words.grams(SHINGLE_WORDS)
+    edge = np.concatenate([[0], np.cumsum(words.per_text)])
+    for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
+        if b - a >= SHINGLE_WORDS:
+            yield np.unique(grams[a : b - SHINGLE_WORDS + 1])
+        elif b > a:
+            whole = hashlib.blake2b(words.hash[a:b].tobytes(), digest_size=8).digest()
+            yield np.frombuffer(whole, dtype=np.uint64)
+        else:
+            yield words.hash[:0]
+
+
+def _squeezed(*arrays: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(x.tobytes() for x in arrays))
+
+
+def _loosened(packed: bytes, *kinds: type) -> list[np.ndarray]:
+    """Arrays of equal length and the given types that :func:`_squeezed` has packed."""
+    raw, at, out = zstandard.decompress(packed), 0, []
+    count = len(raw) // sum(np.dtype(k).itemsize for k in kinds)
+    for kind in kinds:
+        out.append(np.frombuffer(raw, dtype=kind, count=count, offset=at))
+        at += out[-1].nbytes
+    return out
+
+
+def _ask(buckets: int):
+    """Each slice of documents asks how often its shingles occur in the corpus, by 40-bit codes.
+
+    A code that the slice has once travels with its document's place; one that it has more often travels once, and
+    its documents are listed in ``info``.  So a passage that very many documents share doesn't fill one bucket.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            sizes, digests, rarest = [], [], []
-            for grams in shingle_sets(rows.column("text")):
-                n = len(grams)
-                sizes.append(n)
-                digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if n else None)
-                count = n + (-share.numerator * n // share.denominator) + 1 if n else 0
-                ranked = common.ranked(grams)
-                rarest.append((np.partition(ranked, count - 1)[:count] if n else ranked).view(np.int64))
-            edge = np.concatenate([[0], np.cumsum([len(x) for x in rarest])]).astype(np.int32)
-            flat = pa.array(np.concatenate(rarest)) if rarest else pa.array([], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(edge, flat)],
-                names=["doc_id", "n_shingles", "digest", "rarest"],
-            )
-
-    return describe
+            for row, to, data, bounds in text_slices(rows.column("text")):
+                sets = list(_slice_sets(data, bounds))
+                sizes = np.array([len(x) for x in sets])
+                codes, place = np.concatenate(sets) & _CODE, np.repeat(np.arange(to - row), sizes)
+                order = np.argsort(codes)
+                codes, place = codes[order], place[order]
+                first = np.ones(len(codes), dtype=bool)
+                first[1:] = codes[1:] != codes[:-1]
+                counts = np.diff(np.append(np.flatnonzero(first), len(codes)))
+                many = np.repeat(counts > 1, counts)
+                place_or_none = np.where(counts > 1, _NOWHERE, place[first]).astype(np.uint32)
+                digests = b"".join(hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets)
+                info = {"sizes": sizes.tolist(), "ids": rows.column("doc_id").slice(row, to - row).to_pylist(), "digests": digests, "many": _squeezed(codes[many], place[many].astype(np.uint32))}
+                codes = codes[first]
+                edges = np.searchsorted(codes, (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(40)) // np.uint64(buckets))
+                chunk, out = uuid.uuid4().hex, []
+                for k in range(buckets):
+                    part = slice(int(edges[k]), int(edges[k + 1]))
+                    if edges[k] < edges[k + 1]:
+                        gaps = np.diff(codes[part], prepend=np.uint64(0))
+                        low, high = (gaps & np.uint64(0xFFFFFFFF)).astype(np.uint32), (gaps >> np.uint64(32)).astype(np.uint8)
+                        out.append((k, chunk, _squeezed(low, high, place_or_none[part], counts[part].astype(np.uint32)), None))
+                # The slice's own facts go along to a bucket of their own choice and come back with its answers.
+                out.append((int(chunk[:6], 16) % buckets, chunk, None, info))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.string(), pa.binary(), _INFO), strict=True)], names=["bucket", "chunk", "packed", "info"])
+
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Tell each slice which of its codes occur elsewhere too, and how often."""
+    asked = [x and _loosened(x, np.uint32, np.uint8, np.uint32, np.uint32) for x in table["packed"].to_pylist()]
+    codes = [x and np.cumsum(x[0].astype(np.uint64) | (x[1].astype(np.uint64) << np.uint64(32)), dtype=np.uint64) for x in asked]
+    some = [k for k, x in enumerate(asked) if x]
+    replies: list[bytes | None] = [None] * len(asked)
+    if some:
+        _, at = np.unique(np.concatenate([codes[k] for k in some]), return_inverse=True)
+        total = np.bincount(at, weights=np.concatenate([asked[k][3] for k in some])).astype(np.uint32)[at]
+        for k, own in zip(some, np.split(total, np.cumsum([len(codes[k]) for k in some])[:-1]), strict=True):
+            shared = own > 1
+            replies[k] = _squeezed(codes[k][shared], asked[k][2][shared], own[shared])
+    return pa.table({"chunk": table["chunk"], "packed": pa.array(replies, pa.binary()), "info": table["info"]})
+
+
+def _choose(share: Fraction):
+    """Describe each document: size and digest of its set, and the keys under which it looks for similar ones.
+
+    Sets that reach the similarity have ``share`` of either in common, so they share one of the rarest
+    ``n - ceil(share * n) + 1`` shingles of either.  Shingles that no other document has come first and can't match:
+    a document without enough shared ones needs no key.
+    """
+
+    def choose(table: pa.Table) -> pa.Table:
+        info = next(x for x in table["info"].to_pylist() if x)
+        sizes = np.array(info["sizes"], dtype=np.int64)
+        replies = [_loosened(x, np.uint64, np.uint32, np.uint32) for x in table["packed"].to_pylist() if x]
+        codes, place, total = (np.concatenate([r[k] for r in replies]) if replies else np.zeros(0, np.uint64) for k in range(3))
+        many, places = _loosened(info["many"], np.uint64, np.uint32)
+        listed = place == _NOWHERE
+        order = np.argsort(codes[listed])
+        totals = total[listed][order][np.searchsorted(codes[listed][order], many)] if len(many) else total[:0]
+        codes, place, total = (np.concatenate([x[~listed], y]) for x, y in ((codes, many), (place, places), (total, totals)))
+        shared = np.bincount(place.astype(np.int64), minlength=len(sizes))
+        wanted = np.maximum(0, shared - (sizes * share.numerator + share.denominator - 1) // share.denominator + 1)
+        wanted[sizes == 0] = 0
+        use = wanted[place.astype(np.int64)] > 0
+        codes, place, total = codes[use], place[use].astype(np.int64), total[use]
+        order = np.lexsort((codes, total, place))
+        codes, place = codes[order], place[order]
+        rank = np.arange(len(place)) - np.searchsorted(place, place)
+        first = rank < wanted[place]
+        edge = np.concatenate([[0], np.cumsum(wanted)]).astype(np.int32)
+        digests = [info["digests"][16 * k : 16 * k + 16] if n else None for k, n in enumerate(info["sizes"])]
+        return pa.table({
+            "doc_id": pa.array(info["ids"], pa.int64()), "n_shingles": pa.array(sizes), "digest": pa.array(digests, pa.binary()),
+            "keys": pa.ListArray.from_arrays(edge, pa.array(codes[first].view(np.int64))),
+        })
+
+    return choose
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        at = 0
-        for _, to, data, bounds in text_slices(rows.column("text")):
-            found = list(shingle_sets(rows.column("text").slice(at, to - at)))
-            part = rows.select(["doc_id", "bucket", "tiles"]).slice(at, to - at)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array([x.tobytes() for x in found], pa.binary())], names=["doc_id", "bucket", "tiles", "grams"])
-            at = to
+        for row, to, data, bounds in text_slices(rows.column("text")):
+            found = pa.array([x.tobytes() for x in _slice_sets(data, bounds)], pa.binary())
+            part = rows.select(["doc_id", "bucket", "tiles"]).slice(row, to - row)
+            yield pa.RecordBatch.from_arrays([*part.columns, found], names=["doc_id", "bucket", "tiles", "grams"])
 
 
 def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -165,21 +247,22 @@ def similar_documents(documents: DataFrame, share: Fraction = SIMILARITY) -> Dat
     ``share`` of their sets' union is common; ``component_id`` is the least id reachable over links.  A document
     without words, or with a null text or id, links with none and keeps its own id.
 
-    Equal sets are collapsed first, so exact copies cost one row however many there are.  The order of shingles comes
-    from their commonness, so passages that many documents share don't make candidates of unlike texts.
+    Equal sets are collapsed first, so exact copies cost one row however many there are.  Only documents of whose
+    shingles ``share`` occur elsewhere look for partners, so a shared passage doesn't make candidates of unlike texts.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = commonness(texts.select("text"), SHINGLE_WORDS, SPACED, LOWER)
-    described = texts.mapInArrow(_describe(common, share), "doc_id long, n_shingles long, digest binary, rarest array<long>")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    asked = texts.mapInArrow(_ask(parts(documents.sparkSession, n_bytes, BUCKET_BYTES)), f"bucket long, chunk string, packed binary, {_INFO_SQL}")
+    answers = asked.groupBy("bucket").applyInArrow(_answer, f"chunk string, packed binary, {_INFO_SQL}")
+    described = stored(answers.groupBy("chunk").applyInArrow(_choose(share), "doc_id long, n_shingles long, digest binary, keys array<long>"), "sets")
 
     filled = described.where("digest is not null and doc_id is not null")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest"))
-    keys = classes.select("doc_id", F.explode("rarest").alias("key"))
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    keys = classes.select("doc_id", F.explode("keys").alias("key"))
     hub = F.min("doc_id").over(Window.partitionBy("key"))
     candidates = components(keys.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a > b"))
 
-    sizes = stored(described.select("doc_id", "n_shingles", "digest"), "sizes")
-    members = candidates.withColumnRenamed("node", "doc_id").join(sizes.select("doc_id", "n_shingles").distinct(), "doc_id")
+    members = candidates.withColumnRenamed("node", "doc_id").join(described.select("doc_id", "n_shingles").distinct(), "doc_id")
     dealt = stored(_tiles(members, share), "tiles")
     total = dealt.agg(F.sum("n_shingles")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("tile"), F.lit(parts(documents.sparkSession, total, TILE_SHINGLES))).cast("int")
@@ -187,9 +270,9 @@ def similar_documents(documents: DataFrame, share: Fraction = SIMILARITY) -> Dat
     sets = texts.join(dealt, "doc_id").mapInArrow(_sets, "doc_id long, bucket int, tiles array<string>, grams binary")
     groups = components(sets.groupBy("bucket").applyInArrow(_compare(share), "a long, b long"))
 
-    first = sizes.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    first = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     labels = first.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    return sizes.join(labels, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return described.join(labels, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:
