@@ -6,52 +6,30 @@ from pathlib import Path
 
 import numpy as np
 
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-# Place of the k-th set bit of each byte.
-_PLACE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.int64)
-_ONES = _BITS.sum(axis=1).astype(np.int64)
-
 
 class Monotone:
     """A non-decreasing sequence of integers: low bytes as they are, the rest as gaps in unary in a bit vector."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, before: np.ndarray):
-        self.low, self.high, self.before = low, high, before
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low, self.high = low, high
 
     @staticmethod
     def pack(values: np.ndarray) -> list[np.ndarray]:
-        """Arrays that hold ``values``: low bytes, bit vector, and number of set bits before each of its bytes."""
+        """Arrays that hold ``values``: low bytes and bit vector."""
         n, top = len(values), int(values[-1]) if len(values) else 0
         low_bytes = max(0, (top // max(1, n)).bit_length() // 8)
         low = values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :low_bytes]
         ones = (values.astype(np.uint64) >> np.uint64(8 * low_bytes)).astype(np.int64) + np.arange(n)
         bits = np.zeros((int(ones[-1]) if n else 0) + 1, dtype=np.uint8)
         bits[ones] = 1
-        high = np.packbits(bits, bitorder="little")
-        return [np.ascontiguousarray(low), high, np.concatenate([[0], np.cumsum(_ONES[high])]).astype(np.uint32)]
+        return [np.ascontiguousarray(low), np.packbits(bits, bitorder="little")]
 
-    def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self.before, at.astype(np.uint32), side="right") - 1
-        place = 8 * byte + _PLACE[self.high[byte], at - self.before[byte]]
-        out = (place - at).astype(np.uint64)
+    def values(self) -> np.ndarray:
+        """The whole sequence, decoded in one pass over the bit vector."""
+        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
+        out = (ones - np.arange(len(ones))).astype(np.uint64)
         for k in range(self.low.shape[1] - 1, -1, -1):
-            out = (out << np.uint64(8)) | self.low[at, k].astype(np.uint64)
-        return out
-
-    def find(self, wanted: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Position of each wanted value between its ``start`` and ``stop``, or -1: a binary search of all at once."""
-        low, high = start.astype(np.int64), stop.astype(np.int64)
-        left = np.flatnonzero(low < high)
-        while len(left):
-            middle = (low[left] + high[left]) // 2
-            less = self[middle] < wanted[left]
-            low[left[less]] = middle[less] + 1
-            high[left[~less]] = middle[~less]
-            left = left[low[left] < high[left]]
-        out = np.full(len(wanted), -1, dtype=np.int64)
-        inside = np.flatnonzero(low < stop)
-        same = inside[self[low[inside]] == wanted[inside]]
-        out[same] = low[same]
+            out = (out << np.uint64(8)) | self.low[:, k].astype(np.uint64)
         return out
 
 
@@ -76,17 +54,23 @@ class PairTrie:
                 at += x.nbytes + (-x.nbytes % 8)
         held = np.memmap(file, dtype=np.uint8, mode="r") if at else np.zeros(0, np.uint8)
         read = [np.asarray(held[a : a + int(np.prod(shape)) * kind.itemsize]).view(kind).reshape(shape) for a, kind, shape in shapes]
-        self.contexts, self.pointers, self.successors, self.added = (Monotone(*read[k : k + 3]) for k in range(0, 12, 3))
-        self.values, self.size = read[12], len(contexts)
+        self.contexts, self.pointers, self.successors, self.added = (Monotone(*read[k : k + 2]) for k in range(0, 8, 2))
+        self.values = read[8]
 
     def find(self, contexts: np.ndarray, fanout: np.ndarray, successors: np.ndarray, missing: int) -> np.ndarray:
         """Values of pairs given as contexts with ``fanout`` successors each; ``missing`` for pairs the trie lacks."""
-        node = self.contexts.find(contexts, np.zeros(len(contexts), np.int64), np.full(len(contexts), self.size))
-        known = node >= 0
-        start, stop, added = (np.zeros(len(contexts), dtype=np.uint64) for _ in range(3))
-        start[known], stop[known], added[known] = self.pointers[node[known]], self.pointers[node[known] + 1], self.added[node[known]]
-        spread = lambda x: np.repeat(x, fanout)
-        place = self.successors.find(successors + spread(added), spread(start).astype(np.int64), spread(stop).astype(np.int64))
+        if not len(self.values):
+            return np.full(len(successors), missing, dtype=np.uint8)
+        nodes, pointers, added = self.contexts.values(), self.pointers.values().astype(np.int64), self.added.values()
+        node = np.minimum(np.searchsorted(nodes, contexts), len(nodes) - 1)
+        pair = np.repeat(nodes[node] == contexts, fanout)
+        node = np.repeat(node, fanout)[pair]
+        wanted = successors[pair] + added[node]
+        level = self.successors.values()
+        # The last successor of the context before may equal the value looked for: the search starts at the pointer.
+        place = np.maximum(np.searchsorted(level, wanted), pointers[node])
+        found = place < pointers[node + 1]
+        found[found] = level[place[found]] == wanted[found]
         out = np.full(len(successors), missing, dtype=np.uint8)
-        out[place >= 0] = self.values[place[place >= 0]]
+        out[np.flatnonzero(pair)[found]] = self.values[place[found]]
         return out
