@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edflow.config import CODES, REPORT_AS_OF, PeriodQuery
 from edflow.functions.times import event_time
-from edflow.operators import kpis, logparse, normalize, occupancy, quality, staffing, stays
+from edflow.operators import flow, identity, kpis, logparse, normalize, occupancy, quality, staffing, stays
 from edflow.plans import batches, gold, ingest, refresh, silver
 from edflow.plans.model import StayModel, load_inputs
 from edflow.plans.warehouse import Warehouse
@@ -195,6 +195,11 @@ def hourly_capacity(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.hourly_capacity(normalize.clean_boxes(read_input(spark, root, "boxes")))
 
 
+def hourly_capacity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Open consultation and resuscitation rooms, each on their own."""
+    return occupancy.hourly_capacity(normalize.clean_boxes(read_input(spark, root, "boxes")), by_category=True)
+
+
 def last_location(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return occupancy.last_location(m.attributes("last_location"), m.clean_boxes)
@@ -222,6 +227,26 @@ def staffing_ratios(spark: SparkSession, root: str) -> DataFrame:
     return staffing.staffing_ratios(hourly_census(spark, root), hourly_staff(spark, root))
 
 
+# --- patient flow ---------------------------------------------------------------
+
+def unit_transfer_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Care units that each stay passed through."""
+    m = _model(spark, root)
+    rows = identity.attach_stay_id(m.events_for([CODES.unit], distinct=False), m.matches)
+    return flow.unit_transfer_paths(rows, m.clean_units)
+
+
+def return_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Patients who come back within 72 hours of a discharge without admission."""
+    m = _model(spark, root)
+    return flow.return_visits(m.stays, m.matches)
+
+
+def late_entry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Milestones typed in over an hour after the event, per user and day."""
+    return flow.late_entry_report(logparse.log_events(read_input(spark, root, "raw_log"), list(CODES.milestones().values())))
+
+
 # --- quality reports -----------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +294,7 @@ def _gold(spark: SparkSession, root: str, mart: str) -> DataFrame:
     wh = Warehouse(new_run_folder(spark, f"gold-{mart}"))
     stays_df = build_silver(spark, root, wh)
     capacity = occupancy.hourly_capacity(spark.read.parquet(wh.boxes))
-    gold.write_marts(stays_df, capacity, wh, REPORT_AS_OF, REPORT_AS_OF)
+    gold.write_marts(stays_df, capacity, wh, REPORT_AS_OF, REPORT_AS_OF, names=(mart,))
     return spark.read.parquet(wh.mart(mart)).drop("month")
 
 

@@ -1,39 +1 @@
 """Column-expression builders shared by the operators (no UDFs)."""
-
-from edflow.functions.text import (
-    before_first,
-    after_first,
-    collapse_whitespace,
-    decode_escapes,
-    first_number,
-    pad9,
-    strip_whitespace,
-)
-from edflow.functions.joins import broadcast_if_small
-from edflow.functions.times import (
-    elapsed_minutes,
-    event_time,
-    from_utc,
-    parse_compact,
-    parse_day_month_year,
-    to_utc,
-    truncate,
-)
-
-__all__ = [
-    "before_first",
-    "after_first",
-    "collapse_whitespace",
-    "decode_escapes",
-    "first_number",
-    "pad9",
-    "strip_whitespace",
-    "broadcast_if_small",
-    "elapsed_minutes",
-    "event_time",
-    "from_utc",
-    "parse_compact",
-    "parse_day_month_year",
-    "to_utc",
-    "truncate",
-]

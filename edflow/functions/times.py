@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from edflow.config import ZONE
 
-_SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_SLASHED_PADDED = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
-_SLASHED_LOOSE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
-_COMPACT = r"^[0-9]{14}$"
-_ISO_MINUTE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+_SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+_SLASHED_PADDED = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
+_SLASHED_LOOSE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_COMPACT = r"^[0-9]{14}\z"
+_ISO_MINUTE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c) -> Column:
@@ -78,9 +78,21 @@ def from_utc(c, zone: str = ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(c))
 
 
+def seconds_between(start_utc: Column, end_utc: Column) -> Column:
+    """Signed whole seconds between two UTC wall-clock times.
+
+    Subtracting NTZ values gives an interval free of any zone; ``timestamp_diff`` would read them in the session's.
+    """
+    gap = end_utc - start_utc
+    return (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.floor(F.extract(F.lit("SECOND"), gap))).cast("bigint")
+
+
 def elapsed_minutes(start, end, zone: str = ZONE) -> Column:
     """Signed elapsed whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", to_utc(start, zone), to_utc(end, zone))
+    gap = to_utc(end, zone) - to_utc(start, zone)
+    return (F.extract(F.lit("DAY"), gap) * 1440 + F.extract(F.lit("HOUR"), gap) * 60
+            + F.extract(F.lit("MINUTE"), gap)).cast("bigint")
 
 
 def truncate(c, unit: str) -> Column:

@@ -4,8 +4,8 @@ Shuffle plan.  Everything keyed by visit is small next to the log: one anchor
 per visit, one match row per (visit, registry row), one pick per corrected
 key.  These are joined to each other first; the log itself is joined once, on
 ``visit_key``, to the per-visit table built by :func:`visit_sites`.  Neither
-the registry nor the match table is ever broadcast, since both grow with the
-log; only the fixed-size unit dimension is, behind a row-count check.
+the registry nor the match table is hinted for a broadcast, since both grow with
+the log; Spark decides from measured sizes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from edflow.config import CODES
 from edflow.functions.text import before_first, pad9, strip_whitespace
 from edflow.functions.times import parse_compact, parse_day_month_year, truncate
 from edflow.operators.normalize import visit_index
-from edflow.functions.joins import broadcast_if_small
 
 STRATEGIES = ("first", "last", "SAU", "PSY")
 PREFERRED_UNIT_TYPES = ("SAU", "UHCD", "PSY", "UGA")
@@ -126,7 +125,7 @@ def unit_candidates(events: DataFrame, matches: DataFrame, units: DataFrame, cod
         .groupBy("corrected_key", "unit")
         .agg(F.min("record_id").alias("first_seen"), F.max("record_id").alias("last_seen"))
     )
-    dim = broadcast_if_small(units.select("unit", "site", "unit_type"))
+    dim = units.select("unit", "site", "unit_type")
     return seen.join(dim, "unit", "left")
 
 
@@ -170,9 +169,12 @@ def pick_unit(candidates: DataFrame, strategies=STRATEGIES) -> DataFrame:
     )
 
 
-def visit_sites(matches: DataFrame, picks: DataFrame, strategy: str = "SAU") -> DataFrame:
-    """Per logged visit key: stay id, corrected key, key flag and the chosen unit, site and type."""
-    chosen = picks.where(F.col("strategy") == strategy).drop("strategy")
+def visit_sites(matches: DataFrame, units: DataFrame) -> DataFrame:
+    """Per logged visit key: stay id, corrected key, key flag, and unit, site and type of each row of ``units``.
+
+    ``units`` has the chosen unit of each corrected key, or several, which then repeat the visit.
+    """
+    chosen = units.select("corrected_key", "unit", "site", "unit_type")
     return visit_links(matches).join(chosen, "corrected_key", "left").select(
         "visit_key", "stay_id", "corrected_key", "key_differs", "unit", "site", "unit_type"
     )

@@ -156,18 +156,19 @@ def may_hold_codes(line, codes) -> Column:
     return test
 
 
-def log_events(raw: DataFrame, codes=None) -> DataFrame:
+def log_events(raw: DataFrame, codes=None, distinct: bool = True) -> DataFrame:
     """Deduplicated, parsed and key-normalized events with a readable log time, plus ``month``.
 
     This is the event table every later job reads.  The only shuffle is the
     deduplication on (record_id, line); parsing runs after it, map-side.
     With ``codes``, only events of those codes are returned, and lines that
-    cannot hold them are dropped on the raw side, before the shuffle.
+    cannot hold them are dropped on the raw side, before the shuffle.  Without
+    ``distinct``, repeated rows stay and nothing is shuffled.
     """
     if codes is not None:
         codes = sorted(set(codes))
         raw = raw.where(may_hold_codes("line", codes))
-    events = normalize_keys(parse_log(dedupe_raw(raw)))
+    events = normalize_keys(parse_log(dedupe_raw(raw) if distinct else raw))
     events = events.where(F.col("logged_at").isNotNull())
     if codes is not None:
         events = events.where(F.col("code").isin(*codes))

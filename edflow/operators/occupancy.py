@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edflow.config import CENSUS_CAP_HOURS, CODES, TREATMENT_CATEGORIES, ZONE, EventCodes, PeriodQuery
-from edflow.functions.joins import broadcast_if_small
-from edflow.functions.times import from_utc, to_utc
+from edflow.functions.times import from_utc, seconds_between, to_utc
 from edflow.operators.kpis import filter_sites, filter_window
 
 
 def _ticks(start_utc: Column, end_utc: Column) -> Column:
     """Hour offsets 0..k with start + k hours not after end (end >= start)."""
-    seconds = F.timestamp_diff("SECOND", start_utc, end_utc)
-    return F.sequence(F.lit(0), (F.floor(seconds / 3600)).cast("int"))
+    return F.sequence(F.lit(0), F.floor(seconds_between(start_utc, end_utc) / 3600).cast("int"))
 
 
 def _count_ticks(df: DataFrame, start_utc: str, out: str, distinct_col: str | None, zone: str) -> DataFrame:
@@ -73,26 +71,25 @@ def hourly_census(
 
 
 def _hour_of(text: Column) -> Column:
-    part = F.substring_index(text, ":", 1)
-    return F.when(part.rlike("^[0-9]+$"), part.try_cast("int"))
+    return F.when(text.rlike("^([01]?[0-9]|2[0-3]):"), F.substring_index(text, ":", 1).cast("int"))
 
 
-def hourly_capacity(boxes: DataFrame, categories=TREATMENT_CATEGORIES) -> DataFrame:
-    """Distinct treatment rooms open per (site, hour of day), from cleaned room rows.
+def hourly_capacity(boxes: DataFrame, categories=TREATMENT_CATEGORIES, by_category: bool = False) -> DataFrame:
+    """Distinct treatment rooms open per (site, hour of day), or per category too, from cleaned room rows.
 
     A row covers its opening hour to its closing hour inclusive, minutes
     ignored; a closing hour before the opening hour (overnight) covers none,
-    and a null or non-numeric time gives no hours.
+    and a null time, or one without an hour of the day before a colon, gives no hours.
     """
     rows = boxes.where(F.col("category").isin(*categories)).select(
-        "site", "box", _hour_of(F.col("opens")).alias("_o"), _hour_of(F.col("closes")).alias("_c")
+        "site", "box", "category", _hour_of(F.col("opens")).alias("_o"), _hour_of(F.col("closes")).alias("_c")
     ).where(F.col("_o").isNotNull() & F.col("_c").isNotNull() & (F.col("_c") >= F.col("_o")))
-    hours = rows.select("site", "box", F.explode(F.sequence("_o", "_c")).alias("hour"))
-    return hours.groupBy("site", "hour").agg(F.count_distinct("box").alias("capacity"))
+    hours = rows.select("site", "box", "category", F.explode(F.sequence("_o", "_c")).alias("hour"))
+    return hours.groupBy("site", "hour", *(["category"] if by_category else [])).agg(F.count_distinct("box").alias("capacity"))
 
 
 def _with_capacity(hourly: DataFrame, capacity: DataFrame) -> DataFrame:
-    cap = broadcast_if_small(capacity.select(F.col("site").alias("_cs"), F.col("hour").alias("_ch"), "capacity"))
+    cap = capacity.select(F.col("site").alias("_cs"), F.col("hour").alias("_ch"), "capacity")
     joined = hourly.join(cap, (hourly["site"] == cap["_cs"]) & (hourly["hour"] == cap["_ch"]), "left")
     return joined.drop("_cs", "_ch").withColumn("capacity", F.coalesce(F.col("capacity"), F.lit(0)).cast("bigint"))
 
@@ -122,7 +119,7 @@ def last_location(latest: DataFrame, boxes: DataFrame) -> DataFrame:
         F.col("last_location.at").alias("located_at"),
         F.col("last_location.v").alias("box"),
     )
-    cats = broadcast_if_small(
+    cats = (
         boxes.select(F.col("site").alias("_bs"), F.col("box").alias("_bb"), "category").distinct()
     )
     j = rooms.join(cats, (rooms["site"] == cats["_bs"]) & (rooms["box"] == cats["_bb"]), "left")
@@ -139,7 +136,7 @@ def location_intervals(
     categories; moves to other rooms do not end an interval.  Intervals with no
     end, or ending before they start, are dropped.
     """
-    rooms = broadcast_if_small(
+    rooms = (
         boxes.where(F.col("category").isin(*categories)).select(
             F.col("site").alias("_bs"), F.col("box").alias("_bb"), "category"
         )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edflow.config import NURSE_ROLE, PHYSICIAN_ROLE, PeriodQuery, StaffConfig
-from edflow.functions.joins import broadcast_if_small
 from edflow.functions.text import strip_whitespace
 from edflow.functions.times import truncate
 from edflow.operators.kpis import filter_sites, filter_window
@@ -28,7 +27,7 @@ def hourly_staff(
     included.  A login listed under both roles counts in both.  With
     ``count_distinct_users=False`` actions are counted instead of users.
     """
-    role_map = broadcast_if_small(
+    role_map = (
         roles.select(F.col("user_id").alias("_u"), strip_whitespace("role").alias("role"))
         .where(F.col("role").isNotNull())
         .distinct()

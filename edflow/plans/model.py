@@ -28,7 +28,10 @@ def load_inputs(spark: SparkSession, root: str, names=INPUT_TABLES) -> dict[str,
 
 @dataclass
 class StayModel:
-    """Operators of the stay model over given inputs (events may be pre-parsed)."""
+    """Operators of the stay model over given inputs (events may be pre-parsed).
+
+    ``unit_strategy`` is one of :func:`edflow.operators.identity.pick_unit`, or None to keep every unit of a visit.
+    """
 
     registry: DataFrame
     units: DataFrame
@@ -38,7 +41,7 @@ class StayModel:
     staff_roles: DataFrame | None = None
     codes: EventCodes = CODES
     zone: str = ZONE
-    unit_strategy: str = "SAU"
+    unit_strategy: str | None = "SAU"
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kw) -> StayModel:
@@ -52,16 +55,19 @@ class StayModel:
             return self.parsed_events
         return logparse.log_events(self.raw_log)
 
-    def events_for(self, codes) -> DataFrame:
+    def events_for(self, codes, distinct: bool = True) -> DataFrame:
         """Events of the given codes only.
 
+        Measures made of minima, maxima and flags pass ``distinct=False``: repeated rows can't change them, so the
+        log text needn't be shuffled to drop these.
+
         From a raw log the filter is applied on the raw lines before the
         deduplication shuffle; from a stored event table it reaches the
         Parquet scan as a pushed filter.
         """
         if self.parsed_events is not None:
             return self.parsed_events.where(F.col("code").isin(*sorted(set(codes))))
-        return logparse.log_events(self.raw_log, codes)
+        return logparse.log_events(self.raw_log, codes, distinct)
 
     @cached_property
     def clean_units(self) -> DataFrame:
@@ -73,7 +79,7 @@ class StayModel:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return identity.arrival_anchor(self.events_for([self.codes.arrival]), self.codes)
+        return identity.arrival_anchor(self.events_for([self.codes.arrival], distinct=False), self.codes)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -82,7 +88,7 @@ class StayModel:
     @cached_property
     def unit_candidates(self) -> DataFrame:
         return identity.unit_candidates(
-            self.events_for([self.codes.unit]), self.matches, self.clean_units, self.codes
+            self.events_for([self.codes.unit], distinct=False), self.matches, self.clean_units, self.codes
         )
 
     @cached_property
@@ -91,7 +97,9 @@ class StayModel:
 
     @cached_property
     def sites(self) -> DataFrame:
-        return identity.visit_sites(self.matches, self.picks, self.unit_strategy)
+        if self.unit_strategy is None:
+            return identity.visit_sites(self.matches, self.unit_candidates)
+        return identity.visit_sites(self.matches, identity.pick_unit(self.unit_candidates, (self.unit_strategy,)))
 
     @cached_property
     def with_stay_id(self) -> DataFrame:
@@ -103,7 +111,7 @@ class StayModel:
 
     @cached_property
     def stays(self) -> DataFrame:
-        ev = self.events_for(self.codes.stay_codes())
+        ev = self.events_for(self.codes.stay_codes(), distinct=False)
         return stays.stay_table(ev, self.sites, self.codes, self.zone)
 
     def attributes(self, *names: str) -> DataFrame:
@@ -112,7 +120,7 @@ class StayModel:
         specs = stays.attribute_specs(self.codes)
         for n in names:
             wanted.update(specs[n][0])
-        return stays.stay_attributes(self.events_for(wanted), self.sites, names, self.codes)
+        return stays.stay_attributes(self.events_for(wanted, distinct=False), self.sites, names, self.codes)
 
     def enriched_for(self, codes) -> DataFrame:
         """Enriched log rows of the given codes only."""

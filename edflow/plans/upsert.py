@@ -1,8 +1,9 @@
 """Upsert a reload into a stored partitioned table, keeping the newest version per key.
 
-Only partitions that can change are rewritten: those of the reload, and those
+Only partitions that can change are rewritten: those of the reload, those
 holding a stored row whose key the reload also carries (found with a
-semi-join on the key, so nothing is broadcast).  The merged partitions are
+semi-join on the key, so nothing is broadcast), and those holding a key that
+the stored table has twice or more, so that one row per key is left.  The merged partitions are
 first staged in their own folder and then copied over the stored ones, so the
 stored table is never read and overwritten by the same job.
 """
@@ -36,9 +37,10 @@ def upsert(
         c = stored[k].eqNullSafe(rk[f"_k_{k}"])
         cond = c if cond is None else cond & c
     touched_stored = stored.join(rk, cond, "left_semi").select(partition_col)
-    parts = sorted(
-        {r[0] for r in touched_stored.union(reload.select(partition_col)).distinct().collect() if r[0] is not None}
-    )
+    repeated = stored.groupBy(*keys).agg(F.collect_set(partition_col).alias("_parts"), F.count("*").alias("_rows"))
+    repeated = repeated.where("_rows > 1").select(F.explode("_parts").alias(partition_col))
+    changed = touched_stored.union(reload.select(partition_col)).union(repeated)
+    parts = sorted({r[0] for r in changed.distinct().collect() if r[0] is not None})
     if not parts:
         return []
     before = stored.where(F.col(partition_col).isin(*parts))
