@@ -8,13 +8,13 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edflow.config import CODES, REPORT_AS_OF, PeriodQuery
 from edflow.functions.times import event_time
-from edflow.operators import flow, identity, kpis, logparse, normalize, occupancy, quality, staffing, stays
+from edflow.operators import activity, flow, forecast, identity, kpis, logparse, normalize, occupancy, quality, rejects, staffing, stays
 from edflow.plans import batches, gold, ingest, refresh, silver
 from edflow.plans.model import StayModel, load_inputs
 from edflow.plans.warehouse import Warehouse
@@ -24,6 +24,8 @@ from edflow.sources.tables import read_input
 WEEKLY_VIEW = PeriodQuery(
     period="week", sites=("VLR", "MRN"), start=datetime(2024, 11, 1), end=datetime(2025, 3, 1)
 )
+# First day of the arrivals learnt from, first day forecast, and the day after the last.
+FORECAST_DATES = (date(2024, 10, 1), date(2025, 3, 1), date(2025, 4, 1))
 DUPLICATE_CHECKS = (
     ("raw_log", ("record_id",)),
     ("registry", ("stay_id",)),
@@ -36,8 +38,8 @@ DUPLICATE_CHECKS = (
 )
 
 
-def _model(spark: SparkSession, root: str) -> StayModel:
-    return StayModel.from_root(spark, root)
+def _model(spark: SparkSession, root: str, *more: str) -> StayModel:
+    return StayModel.from_root(spark, root, *more)
 
 
 # --- parsing and normalization -------------------------------------------------
@@ -93,13 +95,13 @@ def ingest_registry_month(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_units(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(new_run_folder(spark, "units"))
-    ingest.write_dimensions(read_input(spark, root, "units"), read_input(spark, root, "boxes"), wh)
+    ingest.write_units(read_input(spark, root, "units"), wh)
     return spark.read.parquet(wh.units)
 
 
 def clean_boxes(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(new_run_folder(spark, "boxes"))
-    ingest.write_dimensions(read_input(spark, root, "units"), read_input(spark, root, "boxes"), wh)
+    ingest.write_boxes(read_input(spark, root, "boxes"), wh)
     return spark.read.parquet(wh.boxes)
 
 
@@ -201,12 +203,12 @@ def hourly_capacity_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_location(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
+    m = _model(spark, root, "boxes")
     return occupancy.last_location(m.attributes("last_location"), m.clean_boxes)
 
 
 def location_intervals(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
+    m = _model(spark, root, "boxes")
     return occupancy.location_intervals(m.enriched_for([CODES.location]), m.clean_boxes, m.stays)
 
 
@@ -219,7 +221,7 @@ def occupancy_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_staff(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
+    m = _model(spark, root, "staff_roles")
     return staffing.hourly_staff(m.enriched, m.staff_roles)
 
 
@@ -247,8 +249,35 @@ def late_entry_report(spark: SparkSession, root: str) -> DataFrame:
     return flow.late_entry_report(logparse.log_events(read_input(spark, root, "raw_log"), list(CODES.milestones().values())))
 
 
+def unit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stays, admissions and median length of each care unit, under every rule that credits stays to units."""
+    m = _model(spark, root)
+    return activity.unit_activity(identity.visit_links(m.matches), m.unit_candidates, m.stays_of_all_sites)
+
+
+def arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly arrivals expected in March 2025 from the five months before it, beside the actual ones.
+
+    The fitted rates and the forecast's errors are stored beside each other in a new folder.
+    """
+    folder = new_run_folder(spark, "forecast")
+    kpis.arrivals_by_period(_model(spark, root).stays, kpis.HOUR).write.parquet(f"{folder}/arrivals")
+    arrivals = spark.read.parquet(f"{folder}/arrivals")
+    first, start, end = FORECAST_DATES
+    forecast.fit_arrivals(arrivals, first, start).write.parquet(f"{folder}/model")
+    expected = forecast.forecast_arrivals(spark.read.parquet(f"{folder}/model"), arrivals, start, end)
+    forecast.forecast_errors(expected).coalesce(1).write.parquet(f"{folder}/errors")
+    return expected.select("site", "period", "n_arrivals", "expected")
+
+
 # --- quality reports -----------------------------------------------------------
 
+def input_rejects(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Log and registry text that can't be read, put into a quarantine table; ``strict`` fails if there is any."""
+    rejected = rejects.find_rejects(read_input(spark, root, "raw_log"), read_input(spark, root, "registry"))
+    return rejects.quarantine(rejected, new_run_folder(spark, "rejects"), strict)
+
+
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     tables = load_inputs(spark, root)
     tables["stay_table"] = _model(spark, root).stays

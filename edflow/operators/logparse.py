@@ -156,15 +156,19 @@ def may_hold_codes(line, codes) -> Column:
     return test
 
 
-def log_events(raw: DataFrame, codes=None, distinct: bool = True) -> DataFrame:
+def log_events(raw: DataFrame, codes=None, distinct: bool = True, months=None) -> DataFrame:
     """Deduplicated, parsed and key-normalized events with a readable log time, plus ``month``.
 
     This is the event table every later job reads.  The only shuffle is the
     deduplication on (record_id, line); parsing runs after it, map-side.
     With ``codes``, only events of those codes are returned, and lines that
     cannot hold them are dropped on the raw side, before the shuffle.  Without
-    ``distinct``, repeated rows stay and nothing is shuffled.
+    ``distinct``, repeated rows stay and nothing is shuffled.  ``months`` (``yyyy-MM``) keeps events logged in these;
+    lines that don't hold one's digits are dropped before the shuffle too.
     """
+    if months is not None:
+        months = sorted(set(months))
+        raw = raw.where(may_hold_codes("line", [m.replace("-", "") for m in months]) if months else F.lit(False))
     if codes is not None:
         codes = sorted(set(codes))
         raw = raw.where(may_hold_codes("line", codes))
@@ -172,4 +176,5 @@ def log_events(raw: DataFrame, codes=None, distinct: bool = True) -> DataFrame:
     events = events.where(F.col("logged_at").isNotNull())
     if codes is not None:
         events = events.where(F.col("code").isin(*codes))
-    return events.select(*EVENT_COLUMNS, month_key("logged_at").alias("month"))
+    events = events.select(*EVENT_COLUMNS, month_key("logged_at").alias("month"))
+    return events if months is None else events.where(F.col("month").isin(months))

@@ -61,12 +61,22 @@ def write_registry_months(registry: DataFrame, wh: Warehouse, months=None) -> No
         replace_partitions(rows, wh.registry_months, "month", months, sort_by=["patient_id"])
 
 
-def write_dimensions(units: DataFrame, boxes: DataFrame, wh: Warehouse) -> None:
-    """Write the cleaned unit and room dimensions (small, one file each)."""
+def write_units(units: DataFrame, wh: Warehouse) -> None:
+    """Write the cleaned unit dimension (small, one file)."""
     normalize.clean_units(units).coalesce(1).write.mode("overwrite").parquet(wh.units)
+
+
+def write_boxes(boxes: DataFrame, wh: Warehouse) -> None:
+    """Write the cleaned room dimension (small, one file)."""
     normalize.clean_boxes(boxes).coalesce(1).write.mode("overwrite").parquet(wh.boxes)
 
 
+def write_dimensions(units: DataFrame, boxes: DataFrame, wh: Warehouse) -> None:
+    """Write both dimensions."""
+    write_units(units, wh)
+    write_boxes(boxes, wh)
+
+
 def read_events(wh: Warehouse, spark, months=None) -> DataFrame:
     return read_partitioned(spark, wh.log_events, schemas.LOG_EVENTS, "month", months)
 

@@ -44,10 +44,9 @@ class StayModel:
     unit_strategy: str | None = "SAU"
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, **kw) -> StayModel:
-        t = load_inputs(spark, root)
-        return cls(registry=t["registry"], units=t["units"], raw_log=t["raw_log"], boxes=t["boxes"],
-                   staff_roles=t["staff_roles"], **kw)
+    def from_root(cls, spark: SparkSession, root: str, *more: str, **kw) -> StayModel:
+        """Model over the log, registry and units under ``root``, and those of boxes and staff_roles named in ``more``."""
+        return cls(**load_inputs(spark, root, ("raw_log", "registry", "units", *more)), **kw)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -114,6 +113,12 @@ class StayModel:
         ev = self.events_for(self.codes.stay_codes(), distinct=False)
         return stays.stay_table(ev, self.sites, self.codes, self.zone)
 
+    @cached_property
+    def stays_of_all_sites(self) -> DataFrame:
+        """The stay table with one row per stay id, whatever sites its visits have; ``site`` is null."""
+        links = identity.visit_links(self.matches).withColumn("site", F.lit(None).cast("string"))
+        return stays.stay_table(self.events_for(self.codes.stay_codes(), distinct=False), links, self.codes, self.zone)
+
     def attributes(self, *names: str) -> DataFrame:
         """Per (site, stay_id) attributes of :func:`edflow.operators.stays.attribute_specs`."""
         wanted = {self.codes.arrival}
