@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,13 @@ def replace_partitions(
         seen, F.collect_set(F.col(partition_col).cast("string")).alias("parts")
     )
     write_partitions(present, path, partition_col, sort_by)
-    written = set(seen.get["parts"] or [])
+    try:
+        written = set(seen.get["parts"] or [])
+    except Py4JJavaError:
+        # Spark drops the observation from a plan that it finds to be empty, and then can't return it.
+        if not present.isEmpty():
+            raise
+        written = set()
     empty = df.where(F.lit(False)).drop(partition_col)
     for v in values:
         if v not in written:
