@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,9 @@ class Monotone:
         bits[ones] = 1
         return [np.ascontiguousarray(low), np.packbits(bits, bitorder="little")]
 
+    @cached_property
     def values(self) -> np.ndarray:
-        """The whole sequence, decoded in one pass over the bit vector."""
+        """The whole sequence, decoded in one pass over the bit vector when first asked for."""
         ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
         out = (ones - np.arange(len(ones))).astype(np.uint64)
         for k in range(self.low.shape[1] - 1, -1, -1):
@@ -61,12 +63,12 @@ class PairTrie:
         """Values of pairs given as contexts with ``fanout`` successors each; ``missing`` for pairs the trie lacks."""
         if not len(self.values):
             return np.full(len(successors), missing, dtype=np.uint8)
-        nodes, pointers, added = self.contexts.values(), self.pointers.values().astype(np.int64), self.added.values()
+        nodes, pointers, added = self.contexts.values, self.pointers.values.view(np.int64), self.added.values
         node = np.minimum(np.searchsorted(nodes, contexts), len(nodes) - 1)
         pair = np.repeat(nodes[node] == contexts, fanout)
         node = np.repeat(node, fanout)[pair]
         wanted = successors[pair] + added[node]
-        level = self.successors.values()
+        level = self.successors.values
         # The last successor of the context before may equal the value looked for: the search starts at the pointer.
         place = np.maximum(np.searchsorted(level, wanted), pointers[node])
         found = place < pointers[node + 1]
