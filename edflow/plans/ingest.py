@@ -35,13 +35,18 @@ def registry_months(registry: DataFrame) -> DataFrame:
 
 
 def write_log_batches(raw: DataFrame, wh: Warehouse, batches=None, size: int = BATCH_SIZE) -> DataFrame:
-    """Write (or replace) batch partitions of the raw log; returns rows written per batch."""
+    """Write (or replace) batch partitions of the raw log, and report the table's rows per batch.
+
+    The report, (part, n_rows), is stored as ``log_batch_rows`` and returned.
+    """
     rows = log_batches(raw, size)
     if batches is None:
         write_partitions(rows, wh.log_batches, "batch", sort_by=["record_id"])
     else:
         replace_partitions(rows, wh.log_batches, "batch", [str(b) for b in batches], sort_by=["record_id"])
-    return partition_counts(raw.sparkSession, wh.log_batches, "batch")
+    counts = partition_counts(raw.sparkSession, wh.log_batches, "batch")
+    counts.coalesce(1).write.mode("overwrite").parquet(wh.report("log_batch_rows"))
+    return raw.sparkSession.read.schema(counts.schema).parquet(wh.report("log_batch_rows"))
 
 
 def write_log_events(events: DataFrame, wh: Warehouse, months=None) -> None:

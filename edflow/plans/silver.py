@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edflow.config import CODES, ZONE, EventCodes
+from edflow.functions.times import month_key
 from edflow.operators.stays import STAY_COLUMNS
 from edflow.plans import schemas
 from edflow.plans.model import StayModel
 from edflow.plans.warehouse import Warehouse
-from edflow.sources.tables import read_partitioned, replace_partitions
+from edflow.sources.tables import read_partitioned, replace_partitions, write_partitions
 
 
 def next_month(month: str) -> str:
@@ -42,10 +43,10 @@ def stamp(df: DataFrame, values: dict) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
 
 
-def stays_for_month(
+def month_model(
     events: DataFrame, registry_months: DataFrame, units: DataFrame, month: str, codes: EventCodes = CODES, zone: str = ZONE
-) -> DataFrame:
-    """Stays of source month ``month`` from the given event and monthly-registry tables.
+) -> StayModel:
+    """Stay model of source month ``month`` from the given event and monthly-registry tables.
 
     ``events`` may hold any months; only ``month`` and the next are read, so
     partition pruning applies when it is a partitioned table.
@@ -53,8 +54,7 @@ def stays_for_month(
     m = month_of(month)
     log = events.where(F.col("month").isin(m, next_month(m)))
     reg = registry_months.where(F.col("month") == m).select(*schemas.REGISTRY.fieldNames())
-    model = StayModel(registry=reg, units=units, parsed_events=log, codes=codes, zone=zone)
-    return model.stays
+    return StayModel(registry=reg, units=units, parsed_events=log, codes=codes, zone=zone)
 
 
 def silver_rows(stays: DataFrame, month: str, ingested_at: datetime, run_id: str) -> DataFrame:
@@ -72,13 +72,21 @@ def write_silver_months(
     ingested_at: datetime,
     run_id: str,
 ) -> dict[str, int]:
-    """Rebuild and replace the silver partitions of ``months``; returns null stay ids per month."""
+    """Rebuild and replace the silver partitions of ``months``; returns null stay ids per month.
+
+    These are visits whose first arrival lies in the month but that no registry row gives a stay id, so that the stay
+    table lacks them.  The numbers are also stored, as report ``null_stay_ids``.
+    """
     nulls = {}
     for m in months:
-        rows = silver_rows(stays_for_month(events, registry_months, units, m), m, ingested_at, run_id)
+        model = month_model(events, registry_months, units, m)
+        rows = silver_rows(model.stays, m, ingested_at, run_id)
         replace_partitions(rows, wh.stays, "source_month", [month_of(m)], sort_by=["site", "stay_id"])
-        written = read_silver(wh, events.sparkSession, [month_of(m)])
-        nulls[month_of(m)] = written.where(F.col("stay_id").isNull()).count()
+        arrived = month_key("arrival_minute") == month_of(m)
+        nulls[month_of(m)] = model.matches.where(F.col("stay_id").isNull() & arrived).count()
+    if nulls:
+        report = events.sparkSession.createDataFrame(list(nulls.items()), "source_month string, n_visits bigint")
+        write_partitions(report.coalesce(1), wh.report("null_stay_ids"), "source_month")
     return nulls
 
 

@@ -45,5 +45,8 @@ class Warehouse:
     def cursor(self) -> str:
         return self._p("state/cursor")
 
+    def report(self, name: str) -> str:
+        return self._p(f"reports/{name}")
+
     def staging(self, name: str) -> str:
         return self._p(f"staging/{name}")

@@ -38,7 +38,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     multi-line values, no white-space trimming, and the empty string distinct
     from null.  :func:`write_csv` writes null as an unquoted empty field and
     empty text as ``""``; reading with a null marker other than the empty
-    string keeps the two apart.  The marker ``\\N`` itself reads as null.
+    string keeps the two apart.  The marker is U+FFFF, a code point that no
+    exchanged text may hold.
     """
     defaults = {
         "header": "true",
@@ -47,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "\\N",
+        "nullValue": "\uffff",
         "mode": "FAILFAST",
         "encoding": "UTF-8",
     }

@@ -9,6 +9,7 @@ from edflow.plans.upsert import upsert
 from edflow.plans.warehouse import Warehouse
 from edflow.plans.workspace import new_run_folder
 from edflow.sources import tables
+from edflow.streaming import log_stream
 
 
 def test_pending_batches_edges(spark):
@@ -40,7 +41,7 @@ def test_poll_resumes_from_cursor(spark):
 
 def test_csv_round_trip_keeps_text_exactly(spark):
     # Made-up registry rows with awkward text.
-    data = [("007", ' a,"b" ', "S1", "", None, "é à\nx"), (None, "", "S2", "01/01/2025", "10:00", "  ")]
+    data = [("007", ' a,"b" ', "S1", "", None, "é à\nx"), (None, "", "S2", "01/01/2025", "10:00", "  "), ("\\N", "1-1", "S3", None, "", "\\N")]
     df = spark.createDataFrame(data, schemas.REGISTRY)
     path = new_run_folder(spark, "t-csv")
     tables.write_csv(df, path)
@@ -48,6 +49,25 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(data, key=str)
 
 
+def test_streamed_events_are_kept_once_across_batches_and_restarts(spark):
+    # Made-up log lines: one repeated later, one record number used for two lines.
+    line = "202501051000DOE@PC1 ENR 12-1 DATERDV:{}"
+    steps = [[(1, line.format("a")), (2, line.format("b"))], [(1, line.format("a")), (2, line.format("c")), (3, None)]]
+    work = new_run_folder(spark, "t-stream")
+    for n, rows in enumerate(steps):
+        spark.createDataFrame(rows, schemas.RAW_LOG).coalesce(1).write.parquet(f"{work}/source/{n}")
+        log_stream.stream_log_events(spark, f"{work}/source", f"{work}/events", f"{work}/checkpoint")
+    got = spark.read.schema(schemas.LOG_EVENTS).parquet(f"{work}/events").select("record_id", "detail").collect()
+    assert sorted(map(tuple, got)) == [(1, "a"), (2, "b"), (2, "c")]
+
+
+def test_rows_per_batch_are_reported(spark):
+    wh = Warehouse(new_run_folder(spark, "t-batches"))
+    raw = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (1_000_001, "b")], schemas.RAW_LOG)
+    ingest.write_log_batches(raw, wh)
+    assert sorted(map(tuple, spark.read.parquet(wh.report("log_batch_rows")).collect())) == [("1", 2), ("2", 1)]
+
+
 def test_upsert_is_idempotent(spark):
     sch = schemas._schema("site string, period timestamp_ntz, n_arrivals bigint, computed_at timestamp_ntz, month string")
     p = datetime(2025, 1, 5, 10)

@@ -68,6 +68,8 @@ def test_a_refresh_empties_a_month_and_leaves_older_ones(spark, inputs):
     refresh.refresh_recent(**fewer, wh=wh, as_of=AS_OF, run_id="two", months=["2025-02"])
     assert rows(silver.read_silver(wh, spark), "stay_id", "run_id") == [("S1", "one")]
     assert _mart(spark, wh, "arrivals", "site", "n_arrivals") == [("VLR", 1)]
+    unmatched = spark.read.schema("n_visits bigint, source_month string").parquet(wh.report("null_stay_ids"))
+    assert rows(unmatched, "source_month", "n_visits") == [("2025-01", 0), ("2025-02", 1)]
 
 
 def test_events_of_some_months_equal_those_of_all(spark, inputs):

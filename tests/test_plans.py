@@ -28,7 +28,7 @@ def test_silver_month_prunes_event_partitions(spark, data_dir):
     ingest.write_registry_months(spark.read.parquet(f"{root}/registry.parquet"), wh)
     events = ingest.read_events(wh, spark)
     reg = ingest.read_registry_months(wh, spark)
-    stays = silver.stays_for_month(events, reg, spark.read.parquet(f"{root}/units.parquet"), "2025-01")
+    stays = silver.month_model(events, reg, spark.read.parquet(f"{root}/units.parquet"), "2025-01").stays
     plan = _plan(stays)
     assert "PartitionFilters: [isnotnull(month" in plan and "2025-02" in plan
     assert "PushedFilters" in plan and ("In(code" in plan or "EqualTo(code" in plan)
