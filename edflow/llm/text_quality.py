@@ -14,9 +14,12 @@ from edflow.llm.frames import packed, unpacked
 from edflow.llm.words import KEEP, SPACED, covered, equal_groups, mix, split, text_slices
 
 CHUNK_BYTES = 2048
-# Least and largest ratio of text size to zstandard size that prose of up to so many bytes shows.  Longer texts give the
-# compressor more to refer back to.
-WHOLE_LIMITS = ((512, 0.9, 2.0), (1024, 1.2, 2.15), (2048, 1.4, 2.3), (4096, 1.6, 2.35), (8192, 1.7, 2.45), (16384, 1.8, 2.55), (65536, 1.8, 2.7), (1 << 62, 1.8, 3.0))
+# Least and largest ratio of text size to zstandard size that prose shows, at sizes of 2 ** n bytes; between these the
+# limits run straight in n.  Longer texts give the compressor more to refer back to.
+WHOLE_LIMITS = np.array([
+    (8, 0.9, 1.93), (9, 1.2, 1.93), (10, 1.4, 2.07), (11, 1.6, 2.19), (12, 1.7, 2.29),
+    (13, 1.8, 2.39), (14, 1.8, 2.46), (15, 1.8, 2.54), (16, 1.8, 2.62), (20, 1.8, 3.0),
+])
 CHUNK_LIMITS = (1.5, 2.2)
 # A text goes when more than this share of its chunks break the chunks' limits.
 CHUNK_SHARE = 0.5
@@ -32,10 +35,10 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 def compression_verdict(text: bytes, compress) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of odd chunks, and whether both are within the limits for the text's length."""
     whole = len(text) / len(compress(text))
-    _, low, high = next(x for x in WHOLE_LIMITS if len(text) <= x[0])
+    low, high = (np.interp(np.log2(len(text) or 1), WHOLE_LIMITS[:, 0], x) for x in WHOLE_LIMITS.T[1:])
     chunks = [text[a : a + CHUNK_BYTES] for a in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     odd = sum(not CHUNK_LIMITS[0] <= len(c) / len(compress(c)) <= CHUNK_LIMITS[1] for c in chunks) / max(1, len(chunks))
-    return whole, odd, low <= whole <= high and odd <= CHUNK_SHARE
+    return whole, odd, bool(low <= whole <= high) and odd <= CHUNK_SHARE
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 
 from edflow.llm.benchmark_overlap import benchmark_overlap
 from edflow.llm.repeats import remove_repeats
 from edflow.llm.similar_sets import similar_documents
-from edflow.llm.text_quality import rate_quality
+from edflow.llm.text_quality import compression_verdict, rate_quality
 
 PASSAGE = " ".join(f"p{k}" for k in range(40))
 TEXTS = [
@@ -89,6 +91,23 @@ def test_quality_counts_and_verdicts(spark):
     assert got[2]["n_repeat_words"] == 150 and got[4]["n_dup_lines"] == 1 and got[5]["n_symbols"] == 4 and got[5]["word_chars"] == 6
 
 
+def test_padded_prose_compresses_too_well_for_its_length():
+    # Made-up words; the padded text has a run of symbols after each of them.
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(list("etaoinshrdlu"), random.integers(2, 9))) for _ in range(260)]
+    padded = " ".join(w + str(random.choice(["###", "$$$", "%%%", "&&&"])) for w in words[:150])
+    compress = zstandard.ZstdCompressor(level=3).compress
+    assert compression_verdict(" ".join(words).encode(), compress)[2]
+    assert not compression_verdict(padded.encode(), compress)[2]
+
+
+@pytest.mark.parametrize(("size", "ratio", "kept"), [(1100, 2.0, True), (1100, 2.2, False), (2000, 2.15, True), (2000, 2.25, False), (60_000, 2.55, True), (60_000, 2.68, False)])
+def test_the_compression_limit_rises_with_the_length(size, ratio, kept):
+    # A stand-in compressor that gives whole texts the ratio, and chunks one that passes.
+    compress = lambda text: b"x" * round(len(text) / (ratio if len(text) == size else 2.0))
+    assert compression_verdict(b"a" * size, compress)[2] == kept
+
+
 def test_empty_tables_give_empty_results(documents, spark):
     none = documents.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
