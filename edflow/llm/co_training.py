@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from edflow.llm.words import ALPHANUMERIC, LOWER, mix, split, text_slices
 
-# Rows that the classifiers are fitted on, whatever the size of the corpus.
+# Rows that the views teach each other on, whatever the size of the corpus; words are then counted in all documents.
 LABELLED_ROWS = 6_000
 UNLABELLED_ROWS = 6_000
 ROUNDS = 3
 # A view passes on a label that it gives with at least this probability.
 CONFIDENT = 0.97
 SLOTS = 1 << 18
-# A feature of fewer sampled documents says nothing.
-LEAST_DOCUMENTS = 8
+# A feature of a single sampled document says nothing; the weights' shrinkage deals with other chance ones.
+LEAST_DOCUMENTS = 2
 TARGETS = ("quality", "toxic")
 
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -109,13 +109,13 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TwoViews:
-    """A classifier for each view, and the factors that combine their margins."""
+    """A classifier for each view, maybe a second one for the text, and the factors that combine their margins."""
 
     views: list[Linear]
     factors: np.ndarray
 
     def probability(self, rows: list[list[np.ndarray]]) -> np.ndarray:
-        margins = np.column_stack([v.margins(r) for v, r in zip(self.views, rows, strict=True)])
+        margins = np.column_stack([v.margins(r) for v, r in zip(self.views, [*rows, rows[0]], strict=False)])
         return 1 / (1 + np.exp(-np.clip(margins @ self.factors[:-1] + self.factors[-1], -30, 30)))
 
 
@@ -143,28 +143,102 @@ def co_train(labelled: list[list[np.ndarray]], labels: np.ndarray, pool: list[li
     return TwoViews(views, _calibrate(margins, labels[test]))
 
 
+def with_words(model: TwoViews, words: Linear, held: list[list[np.ndarray]], labels: np.ndarray) -> TwoViews:
+    """The model with ``words`` as a further classifier of the text, calibrated anew on rows kept from fitting."""
+    views = [*model.views, words]
+    margins = np.column_stack([v.margins(r) for v, r in zip(views, [*held, held[0]], strict=True)])
+    return TwoViews(views, _calibrate(margins, labels))
+
+
+def telling_words(without: np.ndarray, having: np.ndarray, n_without: int, n_having: int) -> Linear:
+    """Weights of features most of whose documents bear the rarer label, from counts of documents without and with it.
+
+    A weight is the feature's log odds beyond the corpus's, shrunk by what chance gives the luckiest of all features.
+    """
+    if n_having > n_without:
+        return Linear(-telling_words(having, without, n_having, n_without).weights)
+    base, total = n_having / max(1, n_having + n_without), having + without
+    told = np.flatnonzero((2 * having > total) & (having > base * total))
+    if not len(told) or not n_without:
+        return Linear()
+    a, b = having[told], without[told]
+    surprise = 2 * (a * np.log(a / ((a + b) * base)) + b * np.log(np.maximum(b, 1) / ((a + b) * (1 - base))))
+    chance = 2 * np.log(max(2, np.count_nonzero(total)))
+    odds = np.log((a + base) / (b + 1 - base)) - np.log(base / (1 - base))
+    out = Linear()
+    out.weights[told] = odds * np.maximum(0, 1 - chance / np.maximum(surprise, 1e-9))
+    return out
+
+
+def count_words(documents: DataFrame, models: dict[str, TwoViews], given: dict[int, dict[str, int]], held: set[int]) -> dict[str, np.ndarray]:
+    """In how many documents without and with each label every text feature occurs; the last row counts the documents.
+
+    Labels are those of ``given`` or, for all other documents, the ones that the models are sure of.  Documents of
+    ``held`` are left out.  Each task adds up its own documents, so a slot costs one row a task.
+    """
+    known = documents.sparkSession.sparkContext.broadcast((models, given, held))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models, given, held = known.value
+        totals = np.zeros((2 * len(TARGETS), SLOTS + 1), dtype=np.int64)
+        for rows in batches:
+            for start in range(0, len(rows), 1000):
+                part = rows.slice(start, 1000)
+                ids = part.column("doc_id").to_pylist()
+                views = [list(text_features(part.column("text"))), list(metadata_features(part))]
+                free = np.array([x not in held for x in ids])
+                for k, target in enumerate(TARGETS):
+                    chance = models[target].probability(views)
+                    for n in (n for n, x in enumerate(ids) if x in given):
+                        chance[n] = given[ids[n]][target]
+                    for side, sure in enumerate((chance <= 1 - CONFIDENT, chance >= CONFIDENT)):
+                        found = [views[0][n] for n in np.flatnonzero(sure & free)]
+                        if found:
+                            totals[2 * k + side] += np.bincount(np.concatenate(found), minlength=SLOTS + 1)
+                            totals[2 * k + side, SLOTS] += len(found)
+        slots = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(slots), *(pa.array(x[slots]) for x in totals)], names=["slot", *names])
+
+    names = [f"{t}_{side}" for t in TARGETS for side in (0, 1)]
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source", "n_chars")
+    counts = texts.mapInArrow(count, ", ".join(f"{c} long" for c in ["slot", *names]))
+    table = counts.groupBy("slot").agg(*[F.sum(c).alias(c) for c in names]).toArrow()
+    out = {t: np.zeros((2, SLOTS + 1), dtype=np.int64) for t in TARGETS}
+    for t in TARGETS:
+        for side in (0, 1):
+            out[t][side, table["slot"].to_numpy()] = table[f"{t}_{side}"].to_numpy()
+    return out
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         kind = pa.list_(pa.int64())
         found = [pa.array([x.tolist() for x in view], kind) for view in (text_features(rows.column("text")), metadata_features(rows))]
-        yield pa.RecordBatch.from_arrays([*rows.select(list(TARGETS)).columns, *found], names=[*TARGETS, "text_view", "metadata_view"])
+        yield pa.RecordBatch.from_arrays([*rows.select(["doc_id", *TARGETS]).columns, *found], names=["doc_id", *TARGETS, "text_view", "metadata_view"])
 
 
 def fit_labels(documents: DataFrame, labels: DataFrame) -> dict[str, TwoViews]:
-    """Co-train a classifier for quality and one for toxicity on samples of fixed size, drawn by a hash of the id."""
+    """Co-train a classifier for quality and one for toxicity, and let them learn more words from all documents.
+
+    The views teach each other on samples of fixed size, drawn by a hash of the id.  What they are then sure of in the
+    whole corpus gives a third set of weights, for words too rare to be learnt from a sample.
+    """
     spread = F.xxhash64(F.lit(5), "doc_id")
     first = labels.groupBy("doc_id").agg(*[F.max(t).alias(t) for t in TARGETS])
     known = first.dropna().orderBy(spread).limit(LABELLED_ROWS)
-    texts = documents.select("doc_id", "text", "lang", "source", "n_chars")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source", "n_chars")
     others = texts.select("doc_id").join(first, "doc_id", "left_anti").orderBy(spread).limit(UNLABELLED_ROWS)
     sample = known.unionByName(others, allowMissingColumns=True)
-    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_features, "quality int, toxic int, text_view array<long>, metadata_view array<long>").toArrow().to_pylist()
+    rows = texts.join(F.broadcast(sample), "doc_id").mapInArrow(_features, "doc_id long, quality int, toxic int, text_view array<long>, metadata_view array<long>").toArrow().to_pylist()
     views = lambda kept: [[np.array(r[v], dtype=np.int64) for r in kept] for v in ("text_view", "metadata_view")]
-    told, pool = [r for r in rows if r["quality"] is not None], [r for r in rows if r["quality"] is None]
+    told, pool = sorted((r for r in rows if r["quality"] is not None), key=lambda r: r["doc_id"]), [r for r in rows if r["quality"] is None]
     if not told:
         none = TwoViews([Linear(), Linear()], np.zeros(3))
         return dict.fromkeys(TARGETS, none)
-    return {t: co_train(views(told), np.array([float(r[t]) for r in told]), views(pool)) for t in TARGETS}
+    models = {t: co_train(views(told), np.array([float(r[t]) for r in told]), views(pool)) for t in TARGETS}
+    held = told[3::4]
+    counts = count_words(documents, models, {r["doc_id"]: {t: r[t] for t in TARGETS} for r in told}, {r["doc_id"] for r in held})
+    return {t: with_words(models[t], telling_words(*counts[t][:, :SLOTS], *counts[t][:, SLOTS].tolist()), views(held), np.array([float(r[t]) for r in held])) for t in TARGETS}
 
 
 def rate_documents(documents: DataFrame, models: dict[str, TwoViews]) -> DataFrame:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from edflow.llm import co_training
 from edflow.llm import web_archive as warc
 from edflow.llm.chats import render_conversations
-from edflow.llm.co_training import co_train, text_features
+from edflow.llm.co_training import co_train, fit_labels, rate_documents, text_features
 from edflow.llm.elias_fano import PairTrie
 from edflow.llm.language_model import held_out, score_documents
 from edflow.llm.licences import licence_notices
@@ -89,3 +90,17 @@ def test_two_views_learn_from_each_other():
     words, other = list(text_features(pa.array(texts))), [np.array([int(y == 1)]) for y in labels]
     model = co_train([words[:200], other[:200]], labels[:200], [words[200:400], other[200:400]])
     assert ((model.probability([words[400:], other[400:]]) > 0.5) == labels[400:]).mean() > 0.98
+
+
+def test_words_too_rare_for_the_sample_are_learnt_from_all_documents(spark, monkeypatch):
+    # Made-up texts: every fifth is toxic and holds "awful"; of these, half also hold "vile", which no labelled text has.
+    monkeypatch.setattr(co_training, "UNLABELLED_ROWS", 0)
+    random = np.random.default_rng(7)
+    filler = lambda: " ".join(f"w{k}" for k in random.integers(0, 50, 20))
+    rows = [(n, filler() + (" awful" if n % 5 == 0 else "") + (" vile" if n % 10 == 0 and n >= 600 else ""), "en", "web", 100) for n in range(2000)]
+    rows += [(n, filler() + " vile", "en", "web", 100) for n in range(2000, 2004)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(n, 1, int(n % 5 == 0)) for n in range(600)], "doc_id long, quality int, toxic int")
+    scores = {r["doc_id"]: r["toxicity"] for r in rate_documents(documents, fit_labels(documents, labels)).collect()}
+    clean = [scores[n] for n in range(600, 2000) if n % 5]
+    assert min(scores[n] for n in range(2000, 2004)) > 5 * np.mean(clean) and np.mean(np.array(clean) > 0.5) < 0.01
