@@ -58,8 +58,9 @@ def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
     """Left-join each visit's anchor to every registry row of the same padded patient and minute.
 
     Unmatched visits stay once with null registry columns; repeated registry
-    rows fan out.  ``corrected_key`` is the registry key when one was found,
-    else the logged key; ``key_differs`` compares them, null when unmatched.
+    rows fan out.  ``corrected_key`` is the registry key, or the logged key
+    where there is none, be the visit unmatched or its registry row without a
+    key; ``key_differs`` compares the two, null without a registry key.
     """
     key = strip_whitespace("visit_key")
     log_side = anchors.select(
@@ -76,7 +77,6 @@ def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
         (log_side["patient_id"] == reg["r_patient"]) & (log_side["arrival_minute"] == reg["r_minute"]),
         "left",
     )
-    found = F.col("r_patient").isNotNull()
     return joined.select(
         "patient_id",
         "visit_key",
@@ -87,8 +87,8 @@ def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
         "stay_id",
         "registry_prefix",
         "registry_index",
-        F.when(found, F.col("registry_key")).otherwise(F.col("visit_key")).alias("corrected_key"),
-        F.when(found, F.col("visit_key") != F.col("registry_key")).alias("key_differs"),
+        F.coalesce("registry_key", "visit_key").alias("corrected_key"),
+        (F.col("visit_key") != F.col("registry_key")).alias("key_differs"),
     )
 
 

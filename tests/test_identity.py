@@ -22,16 +22,18 @@ def test_match_golden(spark):
     anchors = spark.createDataFrame(
         [("123", "123-1", "20251001100030", datetime(2025, 10, 1, 10, 0)),
          ("124", "124-1", "20251001100030", datetime(2025, 10, 1, 10, 0)),
-         ("125", "125-1", "20251001100030", datetime(2025, 10, 1, 10, 0))],
+         ("125", "125-1", "20251001100030", datetime(2025, 10, 1, 10, 0)),
+         ("126", "126-1", "20251001100030", datetime(2025, 10, 1, 10, 0))],
         "patient_id string, visit_key string, arrival_text string, arrival_minute timestamp_ntz",
     )
     registry = spark.createDataFrame(
         [("000000123", "123-1", "S1", "01/10/2025", "10:00", ""), ("124 ", " 124-2", "S2", "01/10/2025", "10:00", ""),
-         ("000000124", "124-3", "S3", "01/10/2025", "1000", "")],
+         ("000000124", "124-3", "S3", "01/10/2025", "1000", ""), ("126", None, "S4", "01/10/2025", "10:00", "")],
         "patient_id string, visit_key string, stay_id string, arrival_date string, arrival_time string, arrival_text string",
     )
     got = rows(identity.match_stays(anchors, registry), "visit_key", "stay_id", "corrected_key", "key_differs", "registry_index")
-    assert got == [("123-1", "S1", "123-1", False, 1), ("124-1", "S2", "124-2", True, 2), ("125-1", None, "125-1", None, None)]
+    assert got == [("123-1", "S1", "123-1", False, 1), ("124-1", "S2", "124-2", True, 2), ("125-1", None, "125-1", None, None),
+                   ("126-1", "S4", "126-1", None, None)]
 
 
 def test_split_visit_key(spark):
