@@ -38,8 +38,13 @@ DUPLICATE_CHECKS = (
 )
 
 
-def _model(spark: SparkSession, root: str, *more: str) -> StayModel:
-    return StayModel.from_root(spark, root, *more)
+def _model(spark: SparkSession, root: str, *more: str, gathers=()) -> StayModel:
+    return StayModel.from_root(spark, root, *more, gathers=tuple(gathers))
+
+
+def _stays(spark: SparkSession, root: str, *more: str) -> StayModel:
+    """A model that can build the stay table."""
+    return _model(spark, root, *more, gathers=stays.STAY_ATTRIBUTES)
 
 
 # --- parsing and normalization -------------------------------------------------
@@ -108,7 +113,7 @@ def clean_boxes(spark: SparkSession, root: str) -> DataFrame:
 # --- identity ------------------------------------------------------------------
 
 def arrival_anchor(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).anchors
+    return identity.arrival_anchor(_model(spark, root).events_for([CODES.arrival], distinct=False))
 
 
 def match_stays(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +133,7 @@ def attach_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stay_table(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).stays
+    return _stays(spark, root).stays
 
 
 def conflicting_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -140,21 +145,21 @@ def match_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_dispositions(spark: SparkSession, root: str) -> DataFrame:
-    return stays.disposition_classes(_model(spark, root).stays)
+    return stays.disposition_classes(_stays(spark, root).stays)
 
 
 # --- period measures -----------------------------------------------------------
 
 def triage_wait_daily(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.triage_wait(_model(spark, root).stays, kpis.DAY)
+    return kpis.triage_wait(_stays(spark, root).stays, kpis.DAY)
 
 
 def arrivals_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.arrivals_by_hour(_model(spark, root).stays)
+    return kpis.arrivals_by_hour(_stays(spark, root).stays)
 
 
 def _level_distribution(spark, root, attr: str, out: str) -> DataFrame:
-    levels = _model(spark, root).attributes("arrived_at", attr)
+    levels = _model(spark, root, gathers=("arrived_at", attr)).attributes
     return kpis.level_distribution(levels, attr, out, kpis.DAY).select("site", "period", out, "n")
 
 
@@ -167,30 +172,30 @@ def triage_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def waiting_counts(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.waiting_counts(_model(spark, root).stays, kpis.DAY)
+    return kpis.waiting_counts(_stays(spark, root).stays, kpis.DAY)
 
 
 def admission_rate(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.admission_rate(_model(spark, root).stays, kpis.DAY)
+    return kpis.admission_rate(_stays(spark, root).stays, kpis.DAY)
 
 
 def daily_site_overview(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.daily_overview(_model(spark, root).stays, kpis.DAY)
+    return kpis.daily_overview(_stays(spark, root).stays, kpis.DAY)
 
 
 def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.arrivals_by_period(_model(spark, root).stays, WEEKLY_VIEW, require_arrival=True)
+    return kpis.arrivals_by_period(_stays(spark, root).stays, WEEKLY_VIEW, require_arrival=True)
 
 
 def length_of_stay(spark: SparkSession, root: str) -> DataFrame:
     """Discharged stays per site, arrival day and length-of-stay band, with each band's share."""
-    return kpis.stay_length_bands(_model(spark, root).stays, kpis.DAY)
+    return kpis.stay_length_bands(_stays(spark, root).stays, kpis.DAY)
 
 
 # --- presence, rooms and staff -------------------------------------------------
 
 def hourly_census(spark: SparkSession, root: str) -> DataFrame:
-    return occupancy.hourly_census(_model(spark, root).stays, REPORT_AS_OF)
+    return occupancy.hourly_census(_stays(spark, root).stays, REPORT_AS_OF)
 
 
 def hourly_capacity(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +208,12 @@ def hourly_capacity_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_location(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root, "boxes")
-    return occupancy.last_location(m.attributes("last_location"), m.clean_boxes)
+    m = _model(spark, root, "boxes", gathers=("last_location",))
+    return occupancy.last_location(m.attributes, m.clean_boxes)
 
 
 def location_intervals(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root, "boxes")
+    m = _stays(spark, root, "boxes")
     return occupancy.location_intervals(m.enriched_for([CODES.location]), m.clean_boxes, m.stays)
 
 
@@ -240,7 +245,7 @@ def unit_transfer_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def return_visits(spark: SparkSession, root: str) -> DataFrame:
     """Patients who come back within 72 hours of a discharge without admission."""
-    m = _model(spark, root)
+    m = _stays(spark, root)
     return flow.return_visits(m.stays, m.matches)
 
 
@@ -251,7 +256,7 @@ def late_entry_report(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_activity(spark: SparkSession, root: str) -> DataFrame:
     """Monthly stays, admissions and median length of each care unit, under every rule that credits stays to units."""
-    m = _model(spark, root)
+    m = _stays(spark, root)
     return activity.unit_activity(identity.visit_links(m.matches), m.unit_candidates, m.stays_of_all_sites)
 
 
@@ -261,7 +266,7 @@ def arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:
     The fitted rates and the forecast's errors are stored beside each other in a new folder.
     """
     folder = new_run_folder(spark, "forecast")
-    kpis.arrivals_by_period(_model(spark, root).stays, kpis.HOUR).write.parquet(f"{folder}/arrivals")
+    kpis.arrivals_by_period(_stays(spark, root).stays, kpis.HOUR).write.parquet(f"{folder}/arrivals")
     arrivals = spark.read.parquet(f"{folder}/arrivals")
     first, start, end = FORECAST_DATES
     forecast.fit_arrivals(arrivals, first, start).write.parquet(f"{folder}/model")
@@ -280,7 +285,7 @@ def input_rejects(spark: SparkSession, root: str, strict: bool = False) -> DataF
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     tables = load_inputs(spark, root)
-    tables["stay_table"] = _model(spark, root).stays
+    tables["stay_table"] = _stays(spark, root).stays
     return quality.duplicate_keys(tables, DUPLICATE_CHECKS)
 
 

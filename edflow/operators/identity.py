@@ -6,6 +6,9 @@ key.  These are joined to each other first; the log itself is joined once, on
 ``visit_key``, to the per-visit table built by :func:`visit_sites`.  Neither
 the registry nor the match table is hinted for a broadcast, since both grow with
 the log; Spark decides from measured sizes.
+
+Most functions take ``by``, further columns that every key includes: jobs that build several months at once name the
+month there, so that each month is matched and merged on its own.
 """
 
 from __future__ import annotations
@@ -42,9 +45,17 @@ def arrival_anchor(events: DataFrame, codes=CODES) -> DataFrame:
     return anchors.withColumn("arrival_minute", truncate(parse_compact("arrival_text"), "minute"))
 
 
-def _registry_side(registry: DataFrame, minute) -> DataFrame:
+def visit_anchors(parts: DataFrame, by=()) -> DataFrame:
+    """:func:`arrival_anchor` from the table of :func:`edflow.operators.stays.visit_parts`."""
+    anchors = parts.where("arrival is not null").groupBy("visit_key", *by).agg(F.min("arrival")["v"].alias("arrival_text"))
+    minute = truncate(parse_compact("arrival_text"), "minute").alias("arrival_minute")
+    return anchors.select(before_first("visit_key", "-").alias("patient_id"), "visit_key", "arrival_text", minute, *by)
+
+
+def _registry_side(registry: DataFrame, minute, by=()) -> DataFrame:
     key = strip_whitespace("visit_key")
     return registry.select(
+        *[F.col(c).alias(f"r_{c}") for c in by],
         pad9(strip_whitespace("patient_id")).alias("r_patient"),
         minute.alias("r_minute"),
         key.alias("registry_key"),
@@ -54,7 +65,7 @@ def _registry_side(registry: DataFrame, minute) -> DataFrame:
     )
 
 
-def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
+def match_stays(anchors: DataFrame, registry: DataFrame, by=()) -> DataFrame:
     """Left-join each visit's anchor to every registry row of the same padded patient and minute.
 
     Unmatched visits stay once with null registry columns; repeated registry
@@ -69,14 +80,14 @@ def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
         before_first(key, "-").alias("key_prefix"),
         visit_index(key).alias("visit_index"),
         "arrival_minute",
+        *by,
     )
     minute = parse_day_month_year(F.concat(F.col("arrival_date"), F.lit(" "), F.col("arrival_time")), padded=True)
-    reg = _registry_side(registry, minute)
-    joined = log_side.join(
-        reg,
-        (log_side["patient_id"] == reg["r_patient"]) & (log_side["arrival_minute"] == reg["r_minute"]),
-        "left",
-    )
+    reg = _registry_side(registry, minute, by)
+    same = (log_side["patient_id"] == reg["r_patient"]) & (log_side["arrival_minute"] == reg["r_minute"])
+    for c in by:
+        same &= log_side[c] == reg[f"r_{c}"]
+    joined = log_side.join(reg, same, "left")
     return joined.select(
         "patient_id",
         "visit_key",
@@ -89,13 +100,14 @@ def match_stays(anchors: DataFrame, registry: DataFrame) -> DataFrame:
         "registry_index",
         F.coalesce("registry_key", "visit_key").alias("corrected_key"),
         (F.col("visit_key") != F.col("registry_key")).alias("key_differs"),
+        *by,
     )
 
 
-def visit_links(matches: DataFrame) -> DataFrame:
+def visit_links(matches: DataFrame, by=()) -> DataFrame:
     """Per logged visit key, its matched stays: (visit_key, stay_id, corrected_key, key_differs)."""
     return matches.where(F.col("stay_id").isNotNull()).select(
-        "visit_key", "stay_id", "corrected_key", "key_differs"
+        "visit_key", "stay_id", "corrected_key", "key_differs", *by
     )
 
 
@@ -110,20 +122,20 @@ def attach_stay_id(events: DataFrame, matches: DataFrame) -> DataFrame:
     return joined.drop("_vk")
 
 
-def unit_candidates(events: DataFrame, matches: DataFrame, units: DataFrame, codes=CODES) -> DataFrame:
-    """Distinct (corrected_key, unit) from unit rows, with first and last record and dimension attributes.
+def unit_candidates(parts: DataFrame, matches: DataFrame, units: DataFrame, by=()) -> DataFrame:
+    """Distinct (corrected_key, unit) of matched visits, with first and last record and dimension attributes.
 
-    Only unit-coded log rows are joined to the visit links, so this stays small.
+    ``parts`` is the table of :func:`edflow.operators.stays.visit_parts`, so nothing here has the size of the log.
     """
-    unit_rows = events.where(F.col("code") == codes.unit).select(
-        strip_whitespace("visit_key").alias("_vk"), "record_id", F.col("detail").alias("unit")
+    unit_rows = parts.where("first_seen is not null").select(
+        strip_whitespace("visit_key").alias("visit_key"), "unit", "first_seen", "last_seen", *by
     )
-    links = visit_links(matches).select(F.col("visit_key").alias("_vk"), "corrected_key")
+    links = visit_links(matches, by).select("visit_key", "corrected_key", *by)
     seen = (
-        unit_rows.join(links, "_vk", "inner")
+        unit_rows.join(links, ["visit_key", *by], "inner")
         .where(F.col("corrected_key").isNotNull())
-        .groupBy("corrected_key", "unit")
-        .agg(F.min("record_id").alias("first_seen"), F.max("record_id").alias("last_seen"))
+        .groupBy("corrected_key", "unit", *by)
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )
     dim = units.select("unit", "site", "unit_type")
     return seen.join(dim, "unit", "left")
@@ -138,7 +150,7 @@ def _choice(order):
     return F.min(F.struct(*order, *tie, F.struct("unit", "site", "unit_type").alias("pick")))["pick"]
 
 
-def pick_unit(candidates: DataFrame, strategies=STRATEGIES) -> DataFrame:
+def pick_unit(candidates: DataFrame, strategies=STRATEGIES, by=()) -> DataFrame:
     """One unit (hence one site) per corrected key under each strategy.
 
     ``first``: earliest first record; ``last``: latest last record; a unit type
@@ -156,27 +168,28 @@ def pick_unit(candidates: DataFrame, strategies=STRATEGIES) -> DataFrame:
             exprs[s] = _choice([~F.coalesce(F.col("unit_type") == s, F.lit(False)), F.col("first_seen")])
         else:
             raise ValueError(f"unknown unit strategy {s!r}; use first, last or one of {PREFERRED_UNIT_TYPES}")
-    picked = candidates.groupBy("corrected_key").agg(*[e.alias(f"_{s}") for s, e in exprs.items()])
+    picked = candidates.groupBy("corrected_key", *by).agg(*[e.alias(f"_{s}") for s, e in exprs.items()])
     rows = F.explode(
         F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(f"_{s}").alias("p")) for s in exprs])
     )
-    return picked.select("corrected_key", rows.alias("r")).select(
+    return picked.select("corrected_key", *by, rows.alias("r")).select(
         "corrected_key",
         F.col("r.strategy").alias("strategy"),
         F.col("r.p.unit").alias("unit"),
         F.col("r.p.site").alias("site"),
         F.col("r.p.unit_type").alias("unit_type"),
+        *by,
     )
 
 
-def visit_sites(matches: DataFrame, units: DataFrame) -> DataFrame:
+def visit_sites(matches: DataFrame, units: DataFrame, by=()) -> DataFrame:
     """Per logged visit key: stay id, corrected key, key flag, and unit, site and type of each row of ``units``.
 
     ``units`` has the chosen unit of each corrected key, or several, which then repeat the visit.
     """
-    chosen = units.select("corrected_key", "unit", "site", "unit_type")
-    return visit_links(matches).join(chosen, "corrected_key", "left").select(
-        "visit_key", "stay_id", "corrected_key", "key_differs", "unit", "site", "unit_type"
+    chosen = units.select("corrected_key", "unit", "site", "unit_type", *by)
+    return visit_links(matches, by).join(chosen, ["corrected_key", *by], "left").select(
+        "visit_key", "stay_id", "corrected_key", "key_differs", "unit", "site", "unit_type", *by
     )
 
 

@@ -1,11 +1,11 @@
 """One row per (site, stay): milestones, coding flags, disposition and waiting delays.
 
 Plan.  Every stay attribute is a min, max or "or" over the stay's log rows,
-so it is first reduced per logged visit on the log side (partial aggregation
-before the only large shuffle) and only then joined to the small per-visit
-site table and merged per (site, stay_id).  The log is filtered to the codes
-an attribute reads before anything is shuffled; free-text and lab rows never
-leave their scan tasks.  Merging per-visit partial results is exact: min,
+so one pass over the log reduces it to a small table of visits (partial
+aggregation before the only large shuffle).  Anchors, units and attributes all
+come from that table, joined to the per-visit site table and merged per
+(site, stay_id).  The log is filtered to the codes an attribute reads before
+anything is shuffled; free-text and lab rows never leave their scan tasks.  Merging per-visit partial results is exact: min,
 max and "or" are associative and unaffected by a visit repeated under two
 registry rows.
 """
@@ -83,33 +83,55 @@ def attribute_specs(codes: EventCodes = CODES) -> dict:
     return specs
 
 
-def stay_attributes(events: DataFrame, sites: DataFrame, names, codes: EventCodes = CODES) -> DataFrame:
+def codes_read(names, codes: EventCodes = CODES) -> set[str]:
+    """Codes whose log rows the named attributes, the registry match and the choice of a unit read."""
+    specs = attribute_specs(codes)
+    return {codes.arrival, codes.unit}.union(*[specs[n][0] for n in names])
+
+
+def visit_parts(events: DataFrame, names, codes: EventCodes = CODES, by=()) -> DataFrame:
+    """All that the stay jobs need to know of the log, one row per visit and one more per unit of it.
+
+    Columns: visit_key, unit, ``by``, arrival (first recorded arrival), first_seen and last_seen (records naming the
+    unit), and the attributes ``names`` of :func:`attribute_specs`.  Every one is a minimum, a maximum or an "or", so
+    repeated rows change nothing, and rows made from parts of a log merge into those of the whole (:func:`merged_parts`).
+    """
+    specs = attribute_specs(codes)
+    code = F.col("code")
+    milestones = list(codes.milestones().values())
+    rows = events.where(code.isin(*sorted(codes_read(names, codes))) & F.col("visit_key").isNotNull()).select(
+        "visit_key", "record_id", "code", "detail", "logged_at", *by,
+        F.when(code.isin(*milestones), event_time("detail")).alias("event_at"),
+    )
+    of_unit = F.when(code == codes.unit, F.col("record_id"))
+    return rows.groupBy("visit_key", F.when(code == codes.unit, F.col("detail")).alias("unit"), *by).agg(
+        F.min(_first_row(code == codes.arrival, F.col("record_id"), F.col("detail").alias("v"))).alias("arrival"),
+        F.min(of_unit).alias("first_seen"),
+        F.max(of_unit).alias("last_seen"),
+        *[specs[n][1].alias(n) for n in names],
+    )
+
+
+def merged_parts(parts: DataFrame, names, codes: EventCodes = CODES, by=()) -> DataFrame:
+    """Merge tables of :func:`visit_parts`, put below each other, into one as if made from all their events."""
+    merges = {"arrival": F.min, "first_seen": F.min, "last_seen": F.max} | {n: attribute_specs(codes)[n][2] for n in names}
+    return parts.groupBy("visit_key", "unit", *by).agg(*[merge(F.col(n)).alias(n) for n, merge in merges.items()])
+
+
+def stay_attributes(parts: DataFrame, sites: DataFrame, names, codes: EventCodes = CODES, by=()) -> DataFrame:
     """Per (site, stay_id) of the matched log, the named attributes of :func:`attribute_specs`.
 
-    ``events`` are parsed log events; ``sites`` is the per-visit table of
+    ``parts`` is a table of :func:`visit_parts`; ``sites`` is the per-visit table of
     :func:`edflow.operators.identity.visit_sites`.  Every (site, stay_id) of
     the matched log gets a row: each matched visit has an arrival row.
     """
     specs = attribute_specs(codes)
-    names = list(names)
-    wanted = {codes.arrival}
-    for n in names:
-        wanted.update(specs[n][0])
-    milestone_codes = list(codes.milestones().values())
-    rows = events.where(F.col("code").isin(*sorted(wanted)) & F.col("visit_key").isNotNull()).select(
-        strip_whitespace("visit_key").alias("visit_key"),
-        "record_id",
-        "code",
-        "detail",
-        "logged_at",
-        F.when(F.col("code").isin(*milestone_codes), event_time("detail")).alias("event_at"),
-    )
-    per_visit = rows.groupBy("visit_key").agg(*[specs[n][1].alias(n) for n in names])
-    links = sites.select("visit_key", "stay_id", "site")
-    merged = per_visit.join(links, "visit_key", "inner").groupBy("site", "stay_id").agg(
+    per_visit = parts.select(strip_whitespace("visit_key").alias("visit_key"), *names, *by)
+    links = sites.select("visit_key", "stay_id", "site", *by)
+    merged = per_visit.join(links, ["visit_key", *by], "inner").groupBy("site", "stay_id", *by).agg(
         *[specs[n][2](F.col(n)).alias(n) for n in names]
     )
-    return merged.select("site", "stay_id", *[specs[n][3](F.col(n)).alias(n) for n in names])
+    return merged.select("site", "stay_id", *by, *[specs[n][3](F.col(n)).alias(n) for n in names])
 
 
 def classify_disposition(text) -> Column:
@@ -156,16 +178,21 @@ STAY_ATTRIBUTES = (
 )
 
 
-def stay_table(events: DataFrame, sites: DataFrame, codes: EventCodes = CODES, zone: str = ZONE) -> DataFrame:
-    """One row per (site, stay_id): milestones, flags, disposition, admission and delays."""
-    attrs = stay_attributes(events, sites, STAY_ATTRIBUTES, codes)
+def stays_of_parts(parts: DataFrame, sites: DataFrame, codes: EventCodes = CODES, zone: str = ZONE, by=()) -> DataFrame:
+    """One row per (site, stay_id): milestones, flags, disposition, admission and delays, from :func:`visit_parts`."""
+    attrs = stay_attributes(parts, sites, STAY_ATTRIBUTES, codes, by)
     classified = attrs.withColumns(
         {
             "disposition": F.lower("disposition_raw"),
             "is_admitted": classify_disposition("disposition_raw"),
         }
     )
-    return add_delays(classified, zone).select(*STAY_COLUMNS)
+    return add_delays(classified, zone).select(*STAY_COLUMNS, *by)
+
+
+def stay_table(events: DataFrame, sites: DataFrame, codes: EventCodes = CODES, zone: str = ZONE) -> DataFrame:
+    """:func:`stays_of_parts` straight from parsed log events."""
+    return stays_of_parts(visit_parts(events, STAY_ATTRIBUTES, codes), sites, codes, zone)
 
 
 def disposition_classes(stays: DataFrame) -> DataFrame:

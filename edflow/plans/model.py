@@ -1,9 +1,10 @@
 """The stay model as one lazily composed plan over the raw inputs.
 
 ``StayModel`` wires the operators together the way every measure reads them:
-raw log -> events -> anchors -> registry match -> unit pick -> per-visit
-sites -> stays.  Each property is a DataFrame built on first access; nothing
-runs until an action.
+raw log -> visits -> anchors -> registry match -> unit pick -> per-visit
+sites -> stays.  Each property is a DataFrame built on first access.  The log
+is scanned once: the small table of what it says about each visit is stored in
+the session's checkpoint folder, and all later steps read it there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from edflow.config import CODES, ZONE, EventCodes
 from edflow.operators import identity, logparse, normalize, stays
+from edflow.plans.workspace import stored
 from edflow.sources.tables import read_input
 
 INPUT_TABLES = ("raw_log", "registry", "units", "boxes", "staff_roles")
@@ -30,6 +32,7 @@ def load_inputs(spark: SparkSession, root: str, names=INPUT_TABLES) -> dict[str,
 class StayModel:
     """Operators of the stay model over given inputs (events may be pre-parsed).
 
+    ``gathers`` names the attributes of :func:`edflow.operators.stays.attribute_specs` that are read from the log.
     ``unit_strategy`` is one of :func:`edflow.operators.identity.pick_unit`, or None to keep every unit of a visit.
     """
 
@@ -42,6 +45,7 @@ class StayModel:
     codes: EventCodes = CODES
     zone: str = ZONE
     unit_strategy: str | None = "SAU"
+    gathers: tuple[str, ...] = ()
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, *more: str, **kw) -> StayModel:
@@ -76,9 +80,15 @@ class StayModel:
     def clean_boxes(self) -> DataFrame:
         return normalize.clean_boxes(self.boxes)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """What the log says about each visit: the stored table of :func:`edflow.operators.stays.visit_parts`."""
+        events = self.events_for(stays.codes_read(self.gathers, self.codes), distinct=False)
+        return stored(stays.visit_parts(events, self.gathers, self.codes), "visits")
+
     @cached_property
     def anchors(self) -> DataFrame:
-        return identity.arrival_anchor(self.events_for([self.codes.arrival], distinct=False), self.codes)
+        return identity.visit_anchors(self.visits)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -86,9 +96,7 @@ class StayModel:
 
     @cached_property
     def unit_candidates(self) -> DataFrame:
-        return identity.unit_candidates(
-            self.events_for([self.codes.unit], distinct=False), self.matches, self.clean_units, self.codes
-        )
+        return identity.unit_candidates(self.visits, self.matches, self.clean_units)
 
     @cached_property
     def picks(self) -> DataFrame:
@@ -110,22 +118,18 @@ class StayModel:
 
     @cached_property
     def stays(self) -> DataFrame:
-        ev = self.events_for(self.codes.stay_codes(), distinct=False)
-        return stays.stay_table(ev, self.sites, self.codes, self.zone)
+        return stays.stays_of_parts(self.visits, self.sites, self.codes, self.zone)
 
     @cached_property
     def stays_of_all_sites(self) -> DataFrame:
         """The stay table with one row per stay id, whatever sites its visits have; ``site`` is null."""
         links = identity.visit_links(self.matches).withColumn("site", F.lit(None).cast("string"))
-        return stays.stay_table(self.events_for(self.codes.stay_codes(), distinct=False), links, self.codes, self.zone)
-
-    def attributes(self, *names: str) -> DataFrame:
-        """Per (site, stay_id) attributes of :func:`edflow.operators.stays.attribute_specs`."""
-        wanted = {self.codes.arrival}
-        specs = stays.attribute_specs(self.codes)
-        for n in names:
-            wanted.update(specs[n][0])
-        return stays.stay_attributes(self.events_for(wanted, distinct=False), self.sites, names, self.codes)
+        return stays.stays_of_parts(self.visits, links, self.codes, self.zone)
+
+    @cached_property
+    def attributes(self) -> DataFrame:
+        """The gathered attributes per (site, stay_id)."""
+        return stays.stay_attributes(self.visits, self.sites, self.gathers, self.codes)
 
     def enriched_for(self, codes) -> DataFrame:
         """Enriched log rows of the given codes only."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/edflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def use_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the session's ``spark.checkpoint.dir``."""
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into a fresh run folder and read it back.
+
+    Several readers then share one computation, and a job that loses an executor rereads the table instead of
+    repeating the work behind it.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,10 +25,7 @@ def test_silver_month_prunes_event_partitions(spark, data_dir):
     wh = Warehouse(new_run_folder(spark, "t-plan"))
     raw = spark.read.parquet(f"{root}/raw_log.parquet")
     ingest.write_log_events(logparse.log_events(raw), wh)
-    ingest.write_registry_months(spark.read.parquet(f"{root}/registry.parquet"), wh)
     events = ingest.read_events(wh, spark)
-    reg = ingest.read_registry_months(wh, spark)
-    stays = silver.month_model(events, reg, spark.read.parquet(f"{root}/units.parquet"), "2025-01").stays
-    plan = _plan(stays)
-    assert "PartitionFilters: [isnotnull(month" in plan and "2025-02" in plan
+    plan = _plan(silver.month_visits(events, ["2025-01"]))
+    assert "PartitionFilters: [month" in plan and "IN (2025-01,2025-02)" in plan
     assert "PushedFilters" in plan and ("In(code" in plan or "EqualTo(code" in plan)
