@@ -54,7 +54,7 @@ def decode_escapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_log(spark: SparkSession, root: str) -> DataFrame:
-    return logparse.parse_log(read_input(spark, root, "raw_log"))
+    return logparse.parse_log(logparse.spread(read_input(spark, root, "raw_log")))
 
 
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:

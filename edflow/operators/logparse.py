@@ -148,12 +148,20 @@ def may_hold_codes(line, codes) -> Column:
     only yields white space and ``/ ; \\`` characters, so the upper-cased raw
     line contains the code as written (codes hold letters, digits and '_').
     """
-    up = F.upper(F.col(line) if isinstance(line, str) else line)
-    test = None
-    for c in codes:
-        t = up.contains(c)
-        test = t if test is None else test | t
-    return test
+    def holds_any(upper: Column) -> Column:
+        test = F.lit(False)
+        for c in codes:
+            test |= upper.contains(c)
+        return test
+
+    # As an element of an array, the upper-cased line is computed once for all codes.
+    return F.exists(F.array(F.upper(line)), holds_any)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal lines out to every core where the scan has fewer tasks than that, as with a file of few row groups."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
 def log_events(raw: DataFrame, codes=None, distinct: bool = True, months=None) -> DataFrame:
@@ -163,7 +171,7 @@ def log_events(raw: DataFrame, codes=None, distinct: bool = True, months=None) -
     deduplication on (record_id, line); parsing runs after it, map-side.
     With ``codes``, only events of those codes are returned, and lines that
     cannot hold them are dropped on the raw side, before the shuffle.  Without
-    ``distinct``, repeated rows stay and nothing is shuffled.  ``months`` (``yyyy-MM``) keeps events logged in these;
+    ``distinct``, repeated rows stay and a large log isn't shuffled.  ``months`` (``yyyy-MM``) keeps events logged in these;
     lines that don't hold one's digits are dropped before the shuffle too.
     """
     if months is not None:
@@ -172,7 +180,7 @@ def log_events(raw: DataFrame, codes=None, distinct: bool = True, months=None) -
     if codes is not None:
         codes = sorted(set(codes))
         raw = raw.where(may_hold_codes("line", codes))
-    events = normalize_keys(parse_log(dedupe_raw(raw) if distinct else raw))
+    events = normalize_keys(parse_log(dedupe_raw(raw) if distinct else spread(raw)))
     events = events.where(F.col("logged_at").isNotNull())
     if codes is not None:
         events = events.where(F.col("code").isin(*codes))
