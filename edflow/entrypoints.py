@@ -227,7 +227,9 @@ def occupancy_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_staff(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root, "staff_roles")
-    return staffing.hourly_staff(m.enriched, m.staff_roles)
+    # Users are counted once an hour, so repeated log rows needn't be dropped first.
+    acts = staffing.staff_actions(logparse.log_events(m.raw_log, distinct=False), m.staff_roles)
+    return staffing.hourly_staff(identity.attach_units(acts, m.sites), m.staff_roles)
 
 
 def staffing_ratios(spark: SparkSession, root: str) -> DataFrame:

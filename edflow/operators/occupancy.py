@@ -1,12 +1,15 @@
 """Hourly presence and room measures: census, capacity, crowding, room intervals, occupancy.
 
-Interval expansion.  A stay or room interval becomes one row per elapsed hour
-(``sequence`` + ``explode``), counted per (site, date, hour) with a partial
-aggregation right after the explode, so exploded rows never cross the
-network.  The census is capped at 73 ticks per stay; room intervals end at the
-next move or the exit.  Ticks step in elapsed UTC time from the exact start and
-are reported at their wall-clock date and hour, so the repeated autumn hour
-can count a stay twice.
+Census.  A stay becomes one row per elapsed hour (``sequence`` + ``explode``), at
+most 73, counted per (site, date, hour) with a partial aggregation right after
+the explode, so exploded rows never cross the network.  Ticks step in elapsed
+UTC time from the exact start and are reported at their wall-clock date and
+hour, so the repeated autumn hour can count a stay twice.
+
+Room occupancy.  Intervals have no cap, and a mistyped exit may lie thousands of
+years ahead, so they are not expanded.  The intervals of a room are united, then
+a sweep over their starts and ends counts the rooms in use; only its result is
+written out hour by hour.
 """
 
 from __future__ import annotations
@@ -26,17 +29,11 @@ def _ticks(start_utc: Column, end_utc: Column) -> Column:
     return F.sequence(F.lit(0), F.floor(seconds_between(start_utc, end_utc) / 3600).cast("int"))
 
 
-def _count_ticks(df: DataFrame, start_utc: str, out: str, distinct_col: str | None, zone: str) -> DataFrame:
-    extra = [distinct_col] if distinct_col else []
-    exploded = df.select("site", *extra, F.col(start_utc), F.explode("_offsets").alias("_k"))
-    local = exploded.select(
-        "site", *extra,
-        from_utc(F.col(start_utc) + F.make_dt_interval(F.lit(0), F.col("_k")), zone).alias("_tick"),
-    )
-    keyed = local.select("site", *extra,
-                         F.to_date("_tick").alias("date"), F.hour("_tick").alias("hour"))
-    agg = F.count_distinct(distinct_col) if distinct_col else F.count(F.lit(1))
-    return keyed.groupBy("site", "date", "hour").agg(agg.alias(out))
+def _count_ticks(df: DataFrame, start_utc: str, out: str, zone: str) -> DataFrame:
+    exploded = df.select("site", F.col(start_utc), F.explode("_offsets").alias("_k"))
+    tick = from_utc(F.col(start_utc) + F.make_dt_interval(F.lit(0), F.col("_k")), zone)
+    keyed = exploded.select("site", tick.alias("_tick")).select("site", F.to_date("_tick").alias("date"), F.hour("_tick").alias("hour"))
+    return keyed.groupBy("site", "date", "hour").agg(F.count(F.lit(1)).alias(out))
 
 
 def hourly_census(
@@ -67,7 +64,7 @@ def hourly_census(
     end = to_utc(F.coalesce(F.col("left_at"), F.lit(open_at).cast("timestamp_ntz")), zone)
     capped = F.least(F.greatest(end, start), start + F.make_dt_interval(F.lit(0), F.lit(cap_hours)))
     spans = df.select("site", start.alias("_s"), _ticks(start, capped).alias("_offsets"))
-    return _count_ticks(spans, "_s", "n_patients", None, zone)
+    return _count_ticks(spans, "_s", "n_patients", zone)
 
 
 def _hour_of(text: Column) -> Column:
@@ -155,12 +152,42 @@ def location_intervals(
     )
 
 
+# Wall-clock hours are numbered from this one on.
+FIRST_HOUR = datetime(1970, 1, 1)
+# Hours written out by one explode.
+STRETCH = 1000
+
+
+def _hour_number(local: Column) -> Column:
+    return F.floor(seconds_between(F.lit(FIRST_HOUR).cast("timestamp_ntz"), local) / 3600)
+
+
 def hourly_occupancy(intervals: DataFrame, query: PeriodQuery | None = None, zone: str = ZONE) -> DataFrame:
-    """Distinct rooms occupied per (site, date, hour), ticking hourly over each interval (no cap)."""
+    """Distinct rooms occupied per (site, date, hour), ticking hourly over each interval (no cap).
+
+    Before each shuffle a room has at most one row for each hour in which an interval starts, and a site one for each
+    hour in which a count changes, however many stays there are.
+    """
     df = intervals
     if query is not None:
         df = filter_window(filter_sites(df, query.sites), query.start, query.end, anchor="started_at")
-    start = to_utc("started_at", zone)
-    end = to_utc("ended_at", zone)
-    spans = df.where(end >= start).select("site", "box", start.alias("_s"), _ticks(start, end).alias("_offsets"))
-    return _count_ticks(spans, "_s", "occupied_boxes", "box", zone)
+    start, end = to_utc("started_at", zone), to_utc("ended_at", zone)
+    last_tick = start + F.make_dt_interval(F.lit(0), F.floor(seconds_between(start, end) / 3600).cast("int"))
+    spans = df.where(end >= start).select(
+        "site", "box", _hour_number(from_utc(start, zone)).alias("first"), _hour_number(from_utc(last_tick, zone)).alias("last")
+    )
+    spans = spans.groupBy("site", "box", "first").agg(F.max("last").alias("last"))
+    before = Window.partitionBy("site", "box").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # What earlier intervals of the room cover is cut off.
+    apart = spans.withColumn("first", F.greatest("first", F.max("last").over(before) + 1)).where("first <= last")
+
+    steps = F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("step")), F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step")))
+    steps = apart.select("site", F.inline(steps)).groupBy("site", "at").agg(F.sum("step").alias("step"))
+    order = Window.partitionBy("site").orderBy("at")
+    levels = steps.select("site", "at", F.sum("step").over(order).alias("occupied_boxes"), (F.lead("at").over(order) - 1).alias("to"))
+    stretches = levels.where("occupied_boxes > 0").withColumn("at", F.explode(F.sequence("at", "to", F.lit(STRETCH).cast("long"))))
+    hours = stretches.select("site", "occupied_boxes", F.explode(F.sequence("at", F.least("to", F.col("at") + (STRETCH - 1)))).alias("at"))
+    local = F.lit(FIRST_HOUR).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("at").cast("int"))
+    # The hour that the spring clock change skips has no ticks.
+    exists = hours.withColumn("local", local).where(from_utc(to_utc("local", zone), zone) == F.col("local"))
+    return exists.select("site", F.to_date("local").alias("date"), F.hour("local").alias("hour"), "occupied_boxes")

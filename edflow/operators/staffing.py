@@ -17,6 +17,12 @@ from edflow.functions.times import truncate
 from edflow.operators.kpis import filter_sites, filter_window
 
 
+def staff_actions(events: DataFrame, roles: DataFrame) -> DataFrame:
+    """Log rows of users with a role, so that no others are joined to visits."""
+    known = roles.where(strip_whitespace("role").isNotNull()).select("user_id")
+    return events.join(known, "user_id", "left_semi").select(*events.columns)
+
+
 def hourly_staff(
     enriched: DataFrame, roles: DataFrame, query: PeriodQuery | None = None, staff: StaffConfig = StaffConfig()
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Period measures, census, capacity, rooms and staffing against goldens and brute force."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -118,6 +119,27 @@ def test_location_interval_golden(spark):
     assert occ == [10, 11, 12, 13]
 
 
+def test_room_hours_match_brute_force(spark):
+    # Made-up intervals around both clock changes; some overlap, touch or lie inside others, one has a mistyped exit.
+    rnd = random.Random(8)
+    zone, data = ZoneInfo("Europe/Paris"), []
+    for start in (datetime(2024, 10, 26, 20), datetime(2025, 3, 29, 20)):
+        for _ in range(120):
+            a = start + timedelta(minutes=rnd.randint(0, 900))
+            data.append((rnd.choice(["A", "B", None]), rnd.choice("xyz"), a, a + timedelta(minutes=rnd.choice([-5, 0, 30, 59, 60, 61, 200, 700]))))
+    data.append(("far", "x", datetime(2025, 1, 1, 10, 30), datetime(2031, 1, 1, 10, 29)))
+    busy = {}
+    for site, box, a, b in data:
+        tick, end = (t.replace(tzinfo=zone).astimezone(timezone.utc) for t in (a, b))
+        while tick <= end:
+            local = tick.astimezone(zone)
+            busy.setdefault((site, local.date(), local.hour), set()).add(box)
+            tick += timedelta(hours=1)
+    df = spark.createDataFrame(data, "site string, box string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    got = {(r["site"], r["date"], r["hour"]): r["occupied_boxes"] for r in occupancy.hourly_occupancy(df).collect()}
+    assert got == {k: len(v) for k, v in busy.items()}
+
+
 def test_stay_length_bands_match_brute_force(spark):
     rnd = random.Random(3)
     t = datetime(2025, 1, 1, 8, 0)
