@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edflow.config import CODES, REPORT_AS_OF, PeriodQuery
 from edflow.functions.times import event_time
 from edflow.operators import activity, flow, forecast, identity, kpis, logparse, normalize, occupancy, quality, rejects, staffing, stays
-from edflow.plans import batches, gold, ingest, refresh, silver
+from edflow.plans import batches, delay_summary, gold, ingest, refresh, silver
 from edflow.plans.model import StayModel, load_inputs
 from edflow.plans.warehouse import Warehouse
 from edflow.plans.workspace import new_run_folder
@@ -316,6 +316,15 @@ def build_silver_from(t: dict, wh: Warehouse, as_of: datetime, run_id: str, mont
     return silver.read_silver(wh, spark)
 
 
+def delay_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """All stay delays per site and day, week and month, from a summary that each month of stays is added to."""
+    wh = Warehouse(new_run_folder(spark, "delay-summary"))
+    stays_df = build_silver(spark, root, wh)
+    for month in sorted(r["source_month"] for r in stays_df.select("source_month").distinct().collect()):
+        delay_summary.load_months(stays_df, wh, [month])
+    return delay_summary.delay_rollup(spark, wh)
+
+
 def marts_from_silver(stays_df: DataFrame, wh: Warehouse, computed_at: datetime, as_of: datetime = REPORT_AS_OF) -> None:
     """Write the four marts of a silver table into ``wh``."""
     capacity = occupancy.hourly_capacity(stays_df.sparkSession.read.parquet(wh.boxes))

@@ -1,11 +1,14 @@
 """Monthly jobs on a small log made up for the tests: one stay crosses a month end, one has no site."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
+from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from edflow.operators import logparse
-from edflow.plans import refresh, schemas, silver
+from edflow.plans import delay_summary, refresh, schemas, silver
 from edflow.plans.warehouse import Warehouse
 from edflow.plans.workspace import new_run_folder
 from tests.conftest import rows
@@ -72,6 +75,52 @@ def test_a_refresh_empties_a_month_and_leaves_older_ones(spark, inputs):
     assert rows(unmatched, "source_month", "n_visits") == [("2025-01", 0), ("2025-02", 1)]
 
 
+def test_changed_months_are_found_and_rebuilt(spark, inputs, rebuilt):
+    # The earlier log has another text in one record of January, and the earlier registry lacks a stay of February.
+    earlier = dict(inputs, registry=inputs["registry"].where("stay_id = 'S1'"), raw_log=inputs["raw_log"].withColumn("line", F.replace("line", F.lit("23:40"), F.lit("23:50"))))
+    wh = Warehouse(new_run_folder(spark, "t-changed"))
+    refresh.full_rebuild(**earlier, wh=wh, as_of=AS_OF, run_id="one")
+    got = rows(refresh.refresh_changed(**inputs, wh=wh, as_of=AS_OF, run_id="one"))
+    assert got == [
+        ("log_events", "2025-01", True, 3), ("log_events", "2025-02", False, 3), ("registry_months", "2025-01", False, 1),
+        ("registry_months", "2025-02", True, 1), ("stays", "2025-01", True, 1), ("stays", "2025-02", True, 1),
+    ]
+    for table, _ in refresh.TABLES:
+        a, b = (spark.read.parquet(refresh._path(w, table)) for w in (wh, rebuilt))
+        assert rows(a.select(*b.columns)) == rows(b), table
+    again = refresh.refresh_changed(**inputs, wh=wh, as_of=AS_OF, run_id="two")
+    assert [r[:2] + r[3:] for r in got] == rows(again, "table", "month", "n_rows") and again.where("rebuilt").count() == 0
+
+
+def test_delays_add_up_from_stored_counts(spark):
+    # Made-up stays of two months; the first month is loaded twice, with other values at first.
+    rnd = random.Random(2)
+    names = [f.name for f in schemas.STAYS]
+    data = []
+    for k in range(300):
+        stay = dict.fromkeys(names) | {"site": rnd.choice(["A", None]), "stay_id": str(k), "source_month": rnd.choice(["2025-01", "2025-02"])}
+        stay |= {"arrived_at": rnd.choice([None, datetime(2025, 1, 27, 5), datetime(2025, 1, 31, 23), datetime(2025, 2, 2, 1)]), "d_triage": rnd.choice([None, -4, 7, 8, 30, 31])}
+        data.append(stay)
+    stays = spark.createDataFrame([tuple(s[n] for n in names) for s in data], schemas.STAYS)
+    wh = Warehouse(new_run_folder(spark, "t-delays"))
+    delay_summary.load_months(stays.withColumn("d_triage", F.lit(99).cast("long")), wh, ["2025-01"])
+    for month in ("2025-02", "2025-01"):
+        delay_summary.load_months(stays, wh, [month])
+    groups = {}
+    for s in data:
+        at, value = s["arrived_at"], s["d_triage"]
+        if at and value is not None:
+            day = datetime(at.year, at.month, at.day)
+            for grain, period in (("day", day), ("week", day - timedelta(days=day.weekday())), ("month", day.replace(day=1))):
+                groups.setdefault((s["site"], grain, period, "d_triage"), []).append(value)
+    want = {}
+    for key, values in groups.items():
+        values.sort()
+        rank = lambda q: float(values[int((len(values) - 1) * q + 0.5)])
+        want[key] = (len(values), pytest.approx(mean(values)), median(values), rank(0.25), rank(0.75))
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in delay_summary.delay_rollup(spark, wh).collect()} == want
+
+
 def test_events_of_some_months_equal_those_of_all(spark, inputs):
     every = logparse.log_events(inputs["raw_log"])
     some = logparse.log_events(inputs["raw_log"], months=["2025-02"])
