@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,5 +53,15 @@ def parts(spark: SparkSession, total: float, each: float) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / each), 1)
 
 
+def slice_names() -> Iterator[str]:
+    """Names for the slices that a task deals its rows into, as hexadecimal text.
+
+    They follow from the task's partition and the slice's position, so a repeated task names its slices as before.
+    """
+    task = TaskContext.get()
+    for number in itertools.count():
+        yield hashlib.blake2b(f"{task.partitionId() if task else 0}:{number}".encode(), digest_size=16).hexdigest()
+
+
 def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)

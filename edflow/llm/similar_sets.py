@@ -8,7 +8,6 @@ where the bit counts of hashed bitmaps bound the overlap from above before the s
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edflow.llm.components import components
-from edflow.llm.frames import parts, stored
+from edflow.llm.frames import parts, slice_names, stored
 from edflow.llm.words import LOWER, SPACED, split, text_slices
 
 SHINGLE_WORDS = 5
@@ -72,6 +71,7 @@ def _ask(buckets: int):
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = slice_names()
         for rows in batches:
             for row, to, data, bounds in text_slices(rows.column("text")):
                 sets = list(_slice_sets(data, bounds))
@@ -88,7 +88,7 @@ def _ask(buckets: int):
                 info = {"sizes": sizes.tolist(), "ids": rows.column("doc_id").slice(row, to - row).to_pylist(), "digests": digests, "many": _squeezed(codes[many], place[many].astype(np.uint32))}
                 codes = codes[first]
                 edges = np.searchsorted(codes, (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(40)) // np.uint64(buckets))
-                chunk, out = uuid.uuid4().hex, []
+                chunk, out = next(names), []
                 for k in range(buckets):
                     part = slice(int(edges[k]), int(edges[k + 1]))
                     if edges[k] < edges[k + 1]:

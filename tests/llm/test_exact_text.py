@@ -4,10 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
 from edflow.llm.benchmark_overlap import benchmark_overlap
+from edflow.llm.frames import slice_names
 from edflow.llm.repeats import remove_repeats
 from edflow.llm.similar_sets import similar_documents
 from edflow.llm.text_quality import compression_verdict, rate_quality
@@ -113,3 +115,13 @@ def test_empty_tables_give_empty_results(documents, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (remove_repeats(none), similar_documents(none), benchmark_overlap(none, items), rate_quality(none)):
         assert Counter(result.collect()) == Counter()
+
+
+def test_a_repeated_task_names_its_slices_as_before(spark):
+    def names(batches):
+        for rows, name in zip(batches, slice_names(), strict=False):
+            yield pa.RecordBatch.from_pydict({"name": [name], "rows": [rows.num_rows]})
+
+    tasks = spark.range(40, numPartitions=4).mapInArrow(names, "name string, rows long")
+    first, second = (sorted(r["name"] for r in tasks.collect()) for _ in range(2))
+    assert first == second and len(set(first)) == 4
