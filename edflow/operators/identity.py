@@ -111,15 +111,17 @@ def visit_links(matches: DataFrame, by=()) -> DataFrame:
     )
 
 
-def attach_stay_id(events: DataFrame, matches: DataFrame) -> DataFrame:
+def attach_stay_id(events: DataFrame, matches: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Every log row of a matched visit with its stay id, corrected key and key flag.
 
-    Rows of unmatched visits are dropped; a visit matched twice repeats its rows.
+    A visit matched twice repeats its rows.  Rows of unmatched visits are dropped; with ``keep_unmatched`` they stay,
+    without a stay id and with the logged key as corrected key, as do rows that name no visit.
     """
     links = visit_links(matches).withColumnRenamed("visit_key", "_vk")
     cols = [c for c in events.columns if c != "month"]
-    joined = events.select(*cols).join(links, strip_whitespace(F.col("visit_key")) == F.col("_vk"), "inner")
-    return joined.drop("_vk")
+    key = strip_whitespace(F.col("visit_key"))
+    joined = events.select(*cols).join(links, key == F.col("_vk"), "left" if keep_unmatched else "inner")
+    return joined.withColumn("corrected_key", F.coalesce("corrected_key", key) if keep_unmatched else F.col("corrected_key")).drop("_vk")
 
 
 def unit_candidates(parts: DataFrame, matches: DataFrame, units: DataFrame, by=()) -> DataFrame:

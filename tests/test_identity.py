@@ -36,6 +36,18 @@ def test_match_golden(spark):
                    ("126-1", "S4", "126-1", None, None)]
 
 
+def test_log_rows_get_their_stay_and_unmatched_ones_may_stay(spark):
+    events = spark.createDataFrame([(1, " 1-1"), (2, "2-1"), (3, None)], "record_id bigint, visit_key string")
+    matches = spark.createDataFrame(
+        [("1-1", "S1", "1-2", True), ("1-1", "S2", "1-1", False), ("2-1", None, "2-1", None)],
+        "visit_key string, stay_id string, corrected_key string, key_differs boolean",
+    )
+    matched = [(1, "S1", "1-2", True), (1, "S2", "1-1", False)]
+    columns = ("record_id", "stay_id", "corrected_key", "key_differs")
+    assert rows(identity.attach_stay_id(events, matches), *columns) == matched
+    assert rows(identity.attach_stay_id(events, matches, keep_unmatched=True), *columns) == [*matched, (2, None, "2-1", None), (3, None, None, None)]
+
+
 def test_split_visit_key(spark):
     reg = spark.createDataFrame(
         [(" 42 ", "42-7", "S"), ("42", "42", "S"), ("42", "42-x", "S"), ("42", "42-3-9", "S"), (None, None, "S")],
