@@ -2,7 +2,7 @@
 
 Two documents are linked when the Jaccard similarity of their shingle sets reaches a threshold.  Documents that share
 one of their rarest shingles become candidates; groups of candidates are compared in tiles of documents of like size,
-where the bit counts of hashed bitmaps bound the overlap from above before the sorted sets are intersected.
+where the bit counts of hashed bitmaps bound the overlap from above before common members are counted exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edflow.llm.components import components
@@ -23,8 +23,9 @@ from edflow.llm.words import LOWER, SPACED, split, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
-# Shingles that one task compares at once.
+# Shingles that one task compares at once.  A document counts as so many more, which bounds a tile's pairs as well.
 TILE_SHINGLES = 2_000_000
+DOCUMENT_SHINGLES = 200
 # Bytes of text for each bucket in which shingles are counted.
 BUCKET_BYTES = 12_000_000
 
@@ -49,6 +50,10 @@ def _slice_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
             yield words.hash[:0]
 
 
+def _digest(grams: np.ndarray) -> bytes:
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+
+
 def _squeezed(*arrays: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(b"".join(x.tobytes() for x in arrays))
 
@@ -84,7 +89,7 @@ def _ask(buckets: int):
                 counts = np.diff(np.append(np.flatnonzero(first), len(codes)))
                 many = np.repeat(counts > 1, counts)
                 place_or_none = np.where(counts > 1, _NOWHERE, place[first]).astype(np.uint32)
-                digests = b"".join(hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets)
+                digests = b"".join(_digest(x) for x in sets)
                 info = {"sizes": sizes.tolist(), "ids": rows.column("doc_id").slice(row, to - row).to_pylist(), "digests": digests, "many": _squeezed(codes[many], place[many].astype(np.uint32))}
                 codes = codes[first]
                 edges = np.searchsorted(codes, (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(40)) // np.uint64(buckets))
@@ -157,9 +162,11 @@ def _choose(share: Fraction):
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         for row, to, data, bounds in text_slices(rows.column("text")):
-            found = pa.array([x.tobytes() for x in _slice_sets(data, bounds)], pa.binary())
-            part = rows.select(["doc_id", "bucket", "tiles"]).slice(row, to - row)
-            yield pa.RecordBatch.from_arrays([*part.columns, found], names=["doc_id", "bucket", "tiles", "grams"])
+            sets = list(_slice_sets(data, bounds))
+            part = rows.select(["doc_id", "digest", "n_docs", "bucket", "tiles"]).slice(row, to - row)
+            found = pa.RecordBatch.from_arrays([*part.columns, pa.array([x.tobytes() for x in sets], pa.binary())], names=[*part.schema.names, "grams"])
+            # Rows that repeat an id may have another text: only the one that was dealt here counts.
+            yield found.filter(pa.array([_digest(x) == y for x, y in zip(sets, part.column("digest").to_pylist(), strict=True)], pa.bool_()))
 
 
 def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -172,80 +179,104 @@ def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def tile_links(ids: np.ndarray, sets: list[np.ndarray], share: Fraction) -> list[tuple[int, int]]:
-    """Links that join the tile's documents into its components; pairs already joined aren't compared again.
+def tile_links(sets: list[np.ndarray], upper: np.ndarray, block: np.ndarray, copies: np.ndarray, share: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a tile, how many documents it links to, and a set that stands for all it is connected with.
+
+    ``copies`` says how many documents have the set.  Two sets of the ``upper`` band, or of the same ``block`` (-1 for
+    none), meet in another tile and aren't compared, so a pair is counted in one tile only.
 
     Of two sets with n and m members whose bitmaps differ in d bits, at most (n + m - d) / 2 members are common.
     """
-    order = sorted(range(len(ids)), key=lambda k: (len(sets[k]), ids[k]))
-    ids, sets = [int(ids[k]) for k in order], [sets[k] for k in order]
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    sets, upper, block, copies = [sets[k] for k in order], upper[order], block[order], copies[order]
     size = np.array([len(x) for x in sets])
+    start = np.cumsum(size) - size
     bitmap = _bitmaps(sets, 1 << int(np.clip(np.ceil(np.log2(4 * size[-1] + 1)), 8, 16)))
-    group = np.arange(len(ids))
+    names, member = np.unique(np.concatenate(sets), return_inverse=True)
+    mine = np.zeros(len(names), dtype=np.int32)
     up, down = share.numerator, share.denominator
-    out = []
-    for k in range(len(ids) - 1):
+    links, group = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+    for k in range(len(sets) - 1):
         to = int(np.searchsorted(size, size[k] * down // up, side="right"))
-        rest = k + 1 + np.flatnonzero(group[k + 1 : to] != group[k])
+        rest = slice(k + 1, to)
+        meet = k + 1 + np.flatnonzero(~(upper[rest] & upper[k]) & ((block[rest] != block[k]) | (block[k] < 0)))
+        own = member[start[k] : start[k] + size[k]]
+        mine[own] = 1
         # Block by block, so that a large tile's differences take little memory.
-        for other in np.array_split(rest, len(rest) // 4096 + 1):
+        for other in np.array_split(meet, len(meet) // 1024 + 1):
             differ = np.bitwise_count(bitmap[other] ^ bitmap[k]).sum(axis=1, dtype=np.int64)
             total = size[other] + size[k]
             # With c common members the union has total - c: c / (total - c) >= share.
             close = other[(total - differ) // 2 * (up + down) >= up * total]
-            for j in close.tolist():
-                if group[j] == group[k]:
-                    continue
-                both = len(np.intersect1d(sets[k], sets[j], assume_unique=True))
-                if both * (up + down) >= up * int(size[k] + size[j]):
-                    out.append((ids[k], ids[j]))
-                    group[group == group[j]] = group[k]
-    return out
+            if not len(close):
+                continue
+            edge = np.cumsum(size[close]) - size[close]
+            at = np.arange(size[close].sum()) + np.repeat(start[close] - edge, size[close])
+            both = np.add.reduceat(mine[member[at]], edge)
+            linked = close[both * (up + down) >= up * (size[close] + size[k])]
+            links[k] += copies[linked].sum()
+            links[linked] += copies[k]
+            if (group[linked] != group[k]).any():
+                joined = np.append(group[linked], group[k])
+                group[np.isin(group, joined)] = joined.min()
+        mine[own] = 0
+    back = np.argsort(order)
+    return links[back], order[group][back]
 
 
 def _compare(share: Fraction):
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
+        ids, copies = table["doc_id"].to_numpy(), table["n_docs"].to_numpy()
+        digests = table["digest"].to_pylist()
         sets = [np.frombuffer(x, dtype=np.uint64) for x in table["grams"].to_pylist()]
-        tiles: dict[str, list[int]] = {}
-        for k, names in enumerate(table["tiles"].to_pylist()):
-            for name in names:
-                tiles.setdefault(name, []).append(k)
-        links = [x for rows in tiles.values() for x in tile_links(ids[rows], [sets[k] for k in rows], share)]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        # A repeated row brings its set again: the first stands for all.
+        tiles: dict[str, dict[bytes, tuple[int, bool, int]]] = {}
+        for k, places in enumerate(table["tiles"].to_pylist()):
+            for place in places:
+                tiles.setdefault(place["tile"], {}).setdefault(digests[k], (k, place["upper"], place["block"]))
+        out = []
+        for members in tiles.values():
+            rows, upper, block = (np.array(x) for x in zip(*members.values(), strict=True))
+            links, hub = tile_links([sets[k] for k in rows], upper, block, copies[rows], share)
+            out += [(digests[rows[k]], int(ids[rows[k]]), int(ids[rows[hub[k]]]), int(links[k])) for k in np.flatnonzero(links)]
+        kinds = {"digest": pa.binary(), "a": pa.int64(), "b": pa.int64(), "n_links": pa.int64()}
+        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(kinds.items())})
 
     return compare
 
 
 def _tiles(members: DataFrame, share: Fraction) -> DataFrame:
-    """Deal the documents of each candidate group (doc_id, n_shingles, component) to tiles: (doc_id, bucket, tiles).
+    """Deal the distinct sets of each candidate group to tiles: ``members`` with load, place, tile, upper and block.
 
-    A group that fits makes one tile.  A larger one is cut into bands of sizes, as wide as the similarity lets sizes
-    differ: a tile holds a band and the next.  A band too large for one task is dealt into blocks, and each pair of
-    blocks makes a tile, so that every pair of like size meets whatever the size of the group.
+    ``members`` has n_shingles and component, the group.  A group is cut into bands of sizes, as wide as the similarity
+    lets sizes differ: a tile holds a band and the next, the ``upper`` one.  A band too large for one task is dealt into
+    blocks, and each pair of blocks makes a tile, so that every pair of like size meets whatever the size of the group.
+    Tiles of a group that fits into one task have the same ``place``, so that its sets travel once.
     """
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(share.denominator / share.numerator)))
-    sized = members.withColumn("band", band)
-    groups = sized.groupBy("component").agg(F.sum("n_shingles").alias("whole"))
-    lower = sized.join(groups, "component").withColumn(
-        "low", F.when(F.col("whole") <= TILE_SHINGLES, F.array(F.lit(0).cast("long"))).otherwise(F.array("band", F.col("band") - 1))
+    sized = members.withColumn("band", band).withColumn("load", F.col("n_shingles") + DOCUMENT_SHINGLES)
+    dealt = sized.withColumn("low", F.explode(F.array("band", F.col("band") - 1)))
+    lows = dealt.groupBy("component", "low").agg(F.sum("load").alias("load"))
+    groups = lows.groupBy("component").agg(F.sum("load").alias("whole"))
+    blocks = lows.select("component", "low", F.when(F.col("load") <= TILE_SHINGLES, 1).otherwise(F.ceil(2 * F.col("load") / TILE_SHINGLES)).cast("long").alias("blocks"))
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+    pairs = dealt.join(blocks.join(groups, "component"), ["component", "low"]).withColumn("own", own)
+    pairs = pairs.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    tile = F.concat_ws("/", "component", "low", F.least("own", "other"), F.greatest("own", "other"))
+    return pairs.select(
+        *members.columns, "load", F.when(F.col("whole") <= 2 * TILE_SHINGLES, F.col("component").cast("string")).otherwise(tile).alias("place"),
+        tile.alias("tile"), (F.col("band") > F.col("low")).alias("upper"), F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
     )
-    dealt = lower.select("doc_id", "n_shingles", "component", F.explode("low").alias("low"))
-    blocks = dealt.groupBy("component", "low").agg(F.ceil(2 * F.sum("n_shingles") / TILE_SHINGLES).alias("blocks"))
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    pairs = dealt.join(blocks, ["component", "low"]).select("doc_id", "n_shingles", "component", "low", own.alias("own"), other)
-    return pairs.select("doc_id", "n_shingles", F.concat_ws("/", "component", "low", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
 
 
 def similar_documents(documents: DataFrame, share: Fraction = SIMILARITY) -> DataFrame:
-    """Group documents by similarity: (doc_id, n_shingles, component_id), a row for each row of ``documents``.
+    """Group documents by similarity: (doc_id, n_shingles, component_id, n_links), a row for each row of ``documents``.
 
     ``documents`` has ``doc_id`` (long) and ``text``.  Words are separated by ASCII white space and compared without
     the case of A-Z; a set holds the distinct runs of 5 words, or the whole text if it has fewer.  Documents link when
-    ``share`` of their sets' union is common; ``component_id`` is the least id reachable over links.  A document
-    without words, or with a null text or id, links with none and keeps its own id.
+    ``share`` of their sets' union is common; ``component_id`` is the least id reachable over links, and ``n_links``
+    counts the other rows linked directly.  A document without words, or with a null text or id, links with none and
+    keeps its own id.
 
     Equal sets are collapsed first, so exact copies cost one row however many there are.  Only documents of whose
     shingles ``share`` occur elsewhere look for partners, so a shared passage doesn't make candidates of unlike texts.
@@ -257,24 +288,33 @@ def similar_documents(documents: DataFrame, share: Fraction = SIMILARITY) -> Dat
     described = stored(answers.groupBy("chunk").applyInArrow(_choose(share), "doc_id long, n_shingles long, digest binary, keys array<long>"), "sets")
 
     filled = described.where("digest is not null and doc_id is not null")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    classes = stored(filled.groupBy("digest").agg(*[F.min(c).alias(c) for c in ("doc_id", "n_shingles", "keys")], F.count("*").alias("n_docs")), "classes")
     keys = classes.select("doc_id", F.explode("keys").alias("key"))
-    hub = F.min("doc_id").over(Window.partitionBy("key"))
-    candidates = components(keys.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a > b"))
+    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
+    candidates = components(keys.join(hubs, "key").select(F.col("doc_id").alias("a"), "b").where("a > b"))
 
-    members = candidates.withColumnRenamed("node", "doc_id").join(described.select("doc_id", "n_shingles").distinct(), "doc_id")
+    members = classes.drop("keys").join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
     dealt = stored(_tiles(members, share), "tiles")
-    total = dealt.agg(F.sum("n_shingles")).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("tile"), F.lit(parts(documents.sparkSession, total, TILE_SHINGLES))).cast("int")
-    dealt = dealt.groupBy("doc_id", bucket.alias("bucket")).agg(F.collect_list("tile").alias("tiles"))
-    sets = texts.join(dealt, "doc_id").mapInArrow(_sets, "doc_id long, bucket int, tiles array<string>, grams binary")
-    groups = components(sets.groupBy("bucket").applyInArrow(_compare(share), "a long, b long"))
-
-    first = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    labels = first.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    return described.join(labels, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    total = dealt.agg(F.sum("load")).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("place"), F.lit(parts(documents.sparkSession, total, TILE_SHINGLES))).cast("int")
+    dealt = dealt.groupBy("doc_id", "digest", "n_docs", bucket.alias("bucket")).agg(F.collect_list(F.struct("tile", "upper", "block")).alias("tiles"))
+    where = "doc_id long, digest binary, n_docs long, bucket int, tiles array<struct<tile: string, upper: boolean, block: long>>"
+    sets = texts.join(dealt, "doc_id").mapInArrow(_sets, f"{where}, grams binary")
+    linked = stored(sets.groupBy("bucket").applyInArrow(_compare(share), "digest binary, a long, b long, n_links long"), "linked")
+
+    groups = components(linked.select("a", "b")).withColumnRenamed("node", "doc_id")
+    counts = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+    labels = classes.join(groups, "doc_id", "left").join(counts, "digest", "left").select(
+        "digest", F.coalesce("component", "doc_id").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links")
+    )
+    found = described.join(labels, "digest", "left")
+    known = F.col("doc_id").isNotNull()
+    return found.select(
+        "doc_id", "n_shingles", F.when(known, F.coalesce("component", "doc_id")).alias("component_id"),
+        F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
+    )
 
 
 def near_duplicate_groups(spark, folder: str) -> DataFrame:
-    """The group of near-duplicates that each document belongs to."""
+    """The group of near-duplicates that each document belongs to, and its number of links."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from edflow.llm import similar_sets
 from edflow.llm.benchmark_overlap import benchmark_overlap
 from edflow.llm.frames import slice_names
 from edflow.llm.repeats import remove_repeats
@@ -59,20 +60,44 @@ def test_repeated_passages_are_cut_from_later_documents(documents):
         assert got[i]["text"] == t and got[i]["bucket"] == 1
 
 
+def shingles(text):
+    w = spaced(text, lower=True)
+    return {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+
+
+def linked_rows(rows):
+    """(doc_id, n_shingles, component_id, n_links) of each row, by comparing all pairs."""
+    sets = [shingles(t) for _, t in rows]
+    near = [[a != b and 4 * len(x & y) >= 3 * len(x | y) > 0 for b, y in enumerate(sets)] for a, x in enumerate(sets)]
+    group = [i for i, _ in rows]
+    for _ in rows:
+        group = [min([group[a], *[group[b] for b in range(len(rows)) if near[a][b]]]) for a in range(len(rows))]
+    return Counter((i, len(x), g, sum(n)) for (i, _), x, g, n in zip(rows, sets, group, near, strict=True))
+
+
 def test_similar_documents_form_groups(documents):
-    sets = {}
-    for i, t in TEXTS:
-        w = spaced(t, lower=True)
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0:
-                    group[a] = group[b] = min(group[a], group[b])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(documents).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
-    assert group[9] == 8 and group[13] == 1 and group[6] == 6
+    got = Counter(tuple(r) for r in similar_documents(documents).collect())
+    assert got == linked_rows(TEXTS)
+    group = {i: (g, n) for i, _, g, n in got}
+    assert group[9] == (8, 1) and group[13] == (1, 6) and group[6] == (6, 0)
+
+
+@pytest.mark.parametrize("tile", [2_000_000, 3_000])
+def test_every_link_is_counted_whatever_the_tiles_hold(spark, monkeypatch, tile):
+    # Made-up texts: families whose members differ in a few words and in length, exact copies, and a repeated row.
+    monkeypatch.setattr(similar_sets, "TILE_SHINGLES", tile)
+    random = np.random.default_rng(5)
+    rows = []
+    for family in range(4):
+        base = [f"f{family}w{k}" for k in range(60)]
+        for _ in range(25):
+            words = list(base[: random.integers(35, 61)])
+            for k in random.integers(0, len(words), random.integers(0, 3)):
+                words[k] = f"x{random.integers(0, 4)}"
+            rows.append((len(rows) * 3 + 1, " ".join(words)))
+    rows.append(rows[7])
+    got = Counter(tuple(r) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == linked_rows(rows)
 
 
 def test_benchmark_passages_are_found_whole(documents, spark):
