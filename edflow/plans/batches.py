@@ -11,22 +11,34 @@ from edflow.plans.warehouse import Warehouse
 from edflow.sources.tables import path_exists
 
 
+def _records_from(raw: DataFrame, batch: int, size: int) -> DataFrame:
+    """Records of ``batch`` and later ones, by a range of record numbers that reaches the Parquet scan."""
+    return raw.where(F.col("record_id") > F.lit((batch - 1) * size)) if batch > 1 else raw
+
+
+def _highest_batch(raw: DataFrame, cursor: int, size: int) -> int:
+    """Batch of the highest record, 0 for an empty log; reads the log from the cursor's batch on if it reaches so far."""
+    top = F.max("record_id")
+    found = _records_from(raw, cursor, size).agg(ingest.batch_of(top, size)).first()[0]
+    if found is None and cursor > 1:
+        found = raw.agg(ingest.batch_of(top, size)).first()[0]
+    return found or 0
+
+
 def pending_batches(raw: DataFrame, cursor: int = 0, size: int = BATCH_SIZE) -> DataFrame:
     """Batches a poll must load: every batch after ``cursor`` plus the last two, with record counts.
 
     ``n`` is the batch of the highest record; batches 1..n with no rows are
-    listed with 0 rows.  An empty log gives no rows.  The batch list is
-    generated from one aggregated row, and counts come from one grouped pass.
+    listed with 0 rows.  An empty log gives no rows.  Batches before the first
+    one listed aren't read.
     """
-    per_batch = raw.select(ingest.batch_of("record_id", size).alias("batch"), "record_id").groupBy("batch").agg(
+    n = _highest_batch(raw, cursor, size)
+    first = max(1, min(cursor + 1, n - 1))
+    per_batch = _records_from(raw, first, size).select(ingest.batch_of("record_id", size).alias("batch"), "record_id").groupBy("batch").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("record_id").alias("first_record"), F.max("record_id").alias("last_record")
     )
-    top = raw.agg(ingest.batch_of(F.max("record_id"), size).alias("n"))
-    wanted = top.where(F.col("n").isNotNull()).select(
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("batch"), "n"
-    ).where((F.col("batch") > F.lit(cursor)) | (F.col("batch") >= F.col("n") - 1))
-    j = wanted.join(per_batch, "batch", "left")
-    return j.select(
+    wanted = raw.sparkSession.range(first, max(first, n + 1)).withColumnRenamed("id", "batch")
+    return wanted.join(per_batch, "batch", "left").select(
         "batch", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"), "first_record", "last_record"
     )
 
@@ -54,7 +66,7 @@ def poll(raw: DataFrame, wh: Warehouse, size: int = BATCH_SIZE) -> int:
     pending = [r["batch"] for r in pending_batches(raw, cursor, size).select("batch").collect()]
     if not pending:
         return cursor
-    ingest.write_log_batches(raw, wh, pending, size)
+    ingest.write_log_batches(_records_from(raw, min(pending), size), wh, pending, size)
     n = max(pending)
     write_cursor(spark, wh, n)
     return n

@@ -21,6 +21,19 @@ def test_pending_batches_edges(spark):
     assert batches.pending_batches(raw.where(F.lit(False))).count() == 0
 
 
+def test_a_poll_does_not_read_batches_before_the_first_pending_one(spark):
+    path = new_run_folder(spark, "t-pending")
+    ids = [k for k in range(1, 101) if not 61 <= k <= 70] + [95]
+    spark.createDataFrame([(k, "x") for k in ids], schemas.RAW_LOG).write.parquet(path)
+    raw = spark.read.parquet(path)
+    for cursor in (0, 5, 9, 10, 12):
+        listed = [b for b in range(1, 11) if b > cursor or b >= 9]
+        held = {b: [k for k in ids if (k - 1) // 10 + 1 == b] for b in listed}
+        got = sorted(tuple(r) for r in batches.pending_batches(raw, cursor, 10).collect())
+        assert got == [(b, len(x), min(x, default=None), max(x, default=None)) for b, x in held.items()]
+    assert "GreaterThan(record_id,80)" in batches.pending_batches(raw, 10, 10)._jdf.queryExecution().toString()
+
+
 def test_replace_partitions_clears_emptied_month(spark):
     path = new_run_folder(spark, "t-replace")
     df = spark.createDataFrame([(1, "2025-01"), (2, "2025-02")], "x bigint, month string")
