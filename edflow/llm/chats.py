@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 TURN_FORMAT = "<|%s|>\n%s<|end|>\n"
 
 
+def _said(column: str):
+    return F.coalesce(column, F.lit(""))
+
+
+def _turn_hashes() -> list:
+    """Two hashes of what a turn says; they also put turns with the same number in order."""
+    return [F.xxhash64(F.lit(k), _said("role"), _said("text")).alias(f"h{k}") for k in (1, 2)]
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """Conversations that no other one continues: (conv_id, n_turns, n_equal).
 
@@ -16,8 +25,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     seeds.  A conversation goes if its last hash is an inner hash of any other; of equal ones the least id stays, and
     ``n_equal`` counts them.  Only hashes are shuffled, and equal ones are combined before they are joined.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    hashed = turns.where("conv_id is not null").select("conv_id", "turn", *[F.xxhash64(F.lit(k), role, text).alias(f"h{k}") for k in (1, 2)])
+    hashed = turns.where("conv_id is not null").select("conv_id", "turn", *_turn_hashes())
     order = Window.partitionBy("conv_id").orderBy("turn", "h1", "h2")
     repeated = F.col("turn").eqNullSafe(F.lag("turn").over(order)) & (F.col("h1") == F.lag("h1").over(order)) & (F.row_number().over(order) > 1)
     marked = hashed.withColumn("new", F.when(repeated, 0).otherwise(1)).withColumn("last", F.lead("h1").over(order).isNull())
@@ -38,11 +46,17 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame, turn_format: str = TURN_FORMAT) -> DataFrame:
     """Each maximal conversation as one text: (conv_id, n_turns, n_equal, chat).
 
-    ``turns`` has conv_id, turn, role and text.  Turns come in order of ``turn`` (null first; ties by role and text); a
-    repeated row counts once.  Null roles and texts count as empty.  Rows without a conversation id belong to none.
+    ``turns`` has conv_id, turn, role and text.  Turns come in order of ``turn`` (null first; ties by the hash of what
+    they say, the order in which beginnings are compared); a repeated row counts once.  Null roles and texts count as
+    empty.  Rows without a conversation id belong to none.
+
+    A marker inside a text or role can't pass for a turn of its own: ``<|`` gets a backslash after the ``<``, and in
+    roles ``|>`` one after the ``|``.  Taking one backslash away from each such place gives the text back.
     """
     kept = maximal_conversations(turns)
-    said = turns.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+    escaped = lambda column: F.regexp_replace(column, r"<(\\*)\|", r"<\\$1|")
+    role = F.regexp_replace(escaped(_said("role")), r"\|(\\*)>", r"|\\$1>")
+    said = turns.select("conv_id", F.struct("turn", *_turn_hashes(), role.alias("role"), escaped(_said("text")).alias("text")).alias("said"))
     in_order = F.array_sort(F.collect_set("said"))
     chat = F.array_join(F.transform(in_order, lambda x: F.format_string(turn_format, x["role"], x["text"])), "")
     return kept.join(said, "conv_id").groupBy("conv_id", "n_turns", "n_equal").agg(chat.alias("chat"))

@@ -132,8 +132,8 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     """Responses and revisits of the WARC files under ``folder``: record, kind, uri, refers_to, digest, payload_bytes, payload.
 
     Continuation records are grouped by the record they continue and put in order of their segment number.  A record
-    with a missing segment, a wrong total length or broken chunk framing has a null ``payload_bytes`` and payload;
-    revisits have none of their own.  Without ``with_payload`` only sizes are returned.
+    with a missing segment, a wrong total length, broken chunk framing or a payload that its SHA-1 digest doesn't fit has
+    a null ``payload_bytes`` and payload; revisits have none of their own.  Without ``with_payload`` only sizes are returned.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,7 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
                     if get("warc-type") not in ("response", "revisit", "continuation"):
                         continue
                     if segment is None:
-                        payload = None if get("warc-type") == "revisit" else _whole([(1, block)], len(block))
+                        payload = None if get("warc-type") == "revisit" else _whole([(1, block)], len(block), get("warc-payload-digest"))
                         n_bytes = None if payload is None else len(payload)
                         block = payload if with_payload else None
                     found.append((
@@ -170,8 +170,8 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sizes, payloads = [], []
-            for segments, total, size, block in zip(*(rows.column(c).to_pylist() for c in ("segments", "total", "payload_bytes", "block")), strict=True):
-                payload = _whole([(s["segment"], s["block"]) for s in segments], total) if segments else block
+            for segments, total, size, block, digest in zip(*(rows.column(c).to_pylist() for c in ("segments", "total", "payload_bytes", "block", "digest")), strict=True):
+                payload = _whole([(s["segment"], s["block"]) for s in segments], total, digest) if segments else block
                 sizes.append(len(payload) if segments and payload is not None else size)
                 payloads.append(payload if with_payload else None)
             keep = rows.select(["record", "kind", "uri", "refers_to", "digest"])
@@ -189,16 +189,19 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     return records.where("kind is not null").mapInArrow(assemble, schema)
 
 
-def _whole(segments: list[tuple[int, bytes]], total: int | None) -> bytes | None:
-    """Payload of a record given by its segments, or None if they don't make up the whole record."""
+def _whole(segments: list[tuple[int, bytes]], total: int | None, digest: str | None = None) -> bytes | None:
+    """Payload of a record given by its segments, or None if they don't make up the whole record or fit its digest."""
     segments = sorted(segments)
     block = b"".join(x for _, x in segments)
     if [n for n, _ in segments] != list(range(1, len(segments) + 1)) or len(block) != total:
         return None
     try:
-        return http_payload(block)
+        payload = http_payload(block)
     except ValueError:
         return None
+    # Digests by other algorithms than SHA-1 are left unchecked.
+    told = (digest or "").partition("sha1:")[2]
+    return payload if not told or told.upper() == payload_digest(payload) else None
 
 
 def page_payloads(records: DataFrame) -> DataFrame:
