@@ -107,3 +107,19 @@ def test_serving_append_skips_empty(spark):
 def test_batch_numbers(spark):
     df = spark.createDataFrame([(1,), (1_000_000,), (1_000_001,)], "record_id bigint")
     assert [r[0] for r in df.select(ingest.batch_of("record_id")).collect()] == [1, 1, 2]
+
+
+def test_files_of_a_batch_do_not_grow_with_the_tasks(spark):
+    raw = spark.range(1, 4001).selectExpr("id AS record_id", "concat('line ', id) AS line")
+    wh = Warehouse(new_run_folder(spark, "t-few-files"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        ingest.write_log_batches(raw.union(raw), wh, size=1000)
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    table = spark.read.parquet(wh.log_batches).withColumn("file", F.input_file_name())
+    files = table.groupBy("batch").agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows")).collect()
+    assert len(files) == 4 and all(r["files"] <= ingest.PIECES_PER_BATCH and r["rows"] == 1000 for r in files)
