@@ -2,7 +2,7 @@
 
 All helpers return Spark ``Column`` objects and stay inside whole-stage codegen.
 White space is Unicode white space (tabs, no-break spaces, line breaks), which
-``trim`` alone does not remove, hence the ``(?U)`` regular expressions.
+``trim`` alone does not remove.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ ESCAPES = (("/nl/", "\\n"), ("@047@", "/"), ("@059@", ";"), ("@092@", "\\"))
 # A run of two or more white-space characters, or a single one that is not a plain space:
 # exactly the runs that collapsing changes, so ordinary single spaces are left alone.
 _WS_RUN = r"(?U)\s{2,}|[^\S ]"
-_WS_EDGES = r"(?U)^\s+|\s+$"
+# What any such run holds: two plain spaces, or a character that is neither a space nor printable ASCII.  Most lines
+# have none and skip the far slower search for Unicode white space.
+_MAY_HOLD_WS_RUN = r"[^ -~]|  "
+# Every character with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c) -> Column:
@@ -27,12 +31,13 @@ def _col(c) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def collapse_whitespace(c) -> Column:
     """Replace every run of Unicode white space by one space, without trimming."""
-    return F.regexp_replace(_col(c), _WS_RUN, " ")
+    c = _col(c)
+    return F.when(c.rlike(_MAY_HOLD_WS_RUN), F.regexp_replace(c, _WS_RUN, " ")).otherwise(c)
 
 
 def decode_escapes(c) -> Column:

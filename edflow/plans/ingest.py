@@ -60,11 +60,14 @@ def write_log_batches(raw: DataFrame, wh: Warehouse, batches=None, size: int = B
 
 
 def write_log_events(events: DataFrame, wh: Warehouse, months=None) -> None:
-    """Write monthly event partitions; with ``months``, replace exactly those months."""
+    """Write monthly event partitions; with ``months``, replace exactly those months.
+
+    Events come from the shuffle that drops repeated lines, which has spread them over the tasks already.
+    """
     if months is None:
-        write_partitions(events, wh.log_events, "month", sort_by=["visit_key", "record_id"])
+        write_partitions(events, wh.log_events, "month", sort_by=["visit_key", "record_id"], spread=False)
     else:
-        replace_partitions(events, wh.log_events, "month", months, sort_by=["visit_key", "record_id"])
+        replace_partitions(events, wh.log_events, "month", months, sort_by=["visit_key", "record_id"], spread=False)
 
 
 def write_registry_months(registry: DataFrame, wh: Warehouse, months=None) -> None:

@@ -57,3 +57,12 @@ def test_truncate_is_zone_free(spark):
         assert one(spark, lambda c: times.truncate(c, "month"), v, "timestamp_ntz") == datetime(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_white_space_helpers_know_every_unicode_space(spark):
+    spaces = [c for c in map(chr, range(1, 0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+    for c in spaces:
+        assert c in text.WHITE_SPACE
+    df = spark.createDataFrame([(f"{c}a{c}b {c}",) for c in spaces], "t string")
+    got = df.select(text.strip_whitespace("t"), text.collapse_whitespace("t")).distinct().collect()
+    assert {r[1] for r in got} == {" a b "} and all(r[0][0] == "a" and r[0][-1] == "b" for r in got)
