@@ -88,3 +88,15 @@ def test_code_prefilter_is_a_superset(spark, data_dir):
     exact = full.where(full.code.isin(*codes))
     fast = logparse.log_events(raw, codes=codes)
     assert exact.exceptAll(fast).count() == 0 and fast.exceptAll(exact).count() == 0
+
+
+def test_log_time_equals_that_of_the_whole_parse(spark):
+    # Lines made up for the test, with escapes and white space in and around the header.
+    lines = [
+        "202410010122TJ9283@VLR-PC223 ENR 6581185-6 AGERESU:2 ans", "2024\t10010122 x", "202410010122", "", None, " 202410010122TJ",
+        "20241001@047@122AB x", "202413010122AB@X y", "@092@" * 14 + " x", "202410012522A@B c", "/nl/202410010122 x", "202410010122  A",
+    ]
+    raw = spark.createDataFrame(list(enumerate(lines)), "record_id bigint, line string")
+    parsed = logparse.parse_log(raw).select("logged_at", logparse.log_time("line").alias("short")).collect()
+    assert [r["short"] for r in parsed] == [r["logged_at"] for r in parsed]
+    assert sum(r["short"] is not None for r in parsed) == 3
