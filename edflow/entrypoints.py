@@ -302,10 +302,13 @@ def build_silver(spark: SparkSession, root: str, wh: Warehouse, as_of: datetime
     return build_silver_from(load_inputs(spark, root), wh, as_of, run_id)
 
 
-def build_silver_from(t: dict, wh: Warehouse, as_of: datetime, run_id: str, months=None) -> DataFrame:
-    """As :func:`build_silver`, from input DataFrames; ``months`` limits the silver months built."""
+def build_silver_from(t: dict, wh: Warehouse, as_of: datetime, run_id: str, months=None, events: DataFrame | None = None) -> DataFrame:
+    """As :func:`build_silver`, from input DataFrames; ``months`` limits the silver months built.
+
+    ``events`` are the log's, where :func:`edflow.operators.logparse.log_events` has already made them.
+    """
     spark = t["raw_log"].sparkSession
-    ingest.write_log_events(logparse.log_events(t["raw_log"]), wh)
+    ingest.write_log_events(logparse.log_events(t["raw_log"]) if events is None else events, wh)
     ingest.write_registry_months(t["registry"], wh)
     ingest.write_dimensions(t["units"], t["boxes"], wh)
     events = ingest.read_events(wh, spark)
