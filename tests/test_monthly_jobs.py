@@ -92,6 +92,21 @@ def test_changed_months_are_found_and_rebuilt(spark, inputs, rebuilt):
     assert [r[:2] + r[3:] for r in got] == rows(again, "table", "month", "n_rows") and again.where("rebuilt").count() == 0
 
 
+def test_only_months_with_changed_lines_are_parsed_again(spark, inputs, monkeypatch):
+    wh = Warehouse(new_run_folder(spark, "t-lines"))
+    refresh.full_rebuild(**inputs, wh=wh, as_of=AS_OF, run_id="one")
+    parsed, parse = [], logparse.log_events
+    monkeypatch.setattr(logparse, "log_events", lambda raw, *a, **kw: parsed.append(kw.get("months")) or parse(raw, *a, **kw))
+    later = dict(inputs, raw_log=inputs["raw_log"].withColumn("line", F.replace("line", F.lit("23:40"), F.lit("23:50"))))
+    # A run that stops after writing the events is done again as a whole.
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(refresh, "rebuild_stays", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        refresh.refresh_changed(**later, wh=wh, as_of=AS_OF, run_id="two")
+    again = refresh.refresh_changed(**later, wh=wh, as_of=AS_OF, run_id="three")
+    assert rows(again.where("rebuilt"), "table", "month") == [("log_events", "2025-01"), ("stays", "2025-01")]
+    assert parsed == [["2025-01"], ["2025-01"]]
+
+
 def test_delays_add_up_from_stored_counts(spark):
     # Made-up stays of two months; the first month is loaded twice, with other values at first.
     rnd = random.Random(2)
