@@ -305,13 +305,14 @@ def build_silver(spark: SparkSession, root: str, wh: Warehouse, as_of: datetime
 def build_silver_from(t: dict, wh: Warehouse, as_of: datetime, run_id: str, months=None, events: DataFrame | None = None) -> DataFrame:
     """As :func:`build_silver`, from input DataFrames; ``months`` limits the silver months built.
 
-    ``events`` are the log's, where :func:`edflow.operators.logparse.log_events` has already made them.
+    ``events`` are the log's, where they are stored already; they are read there and not written again.
     """
     spark = t["raw_log"].sparkSession
-    ingest.write_log_events(logparse.log_events(t["raw_log"]) if events is None else events, wh)
+    if events is None:
+        ingest.write_log_events(logparse.log_events(t["raw_log"]), wh)
+        events = ingest.read_events(wh, spark)
     ingest.write_registry_months(t["registry"], wh)
     ingest.write_dimensions(t["units"], t["boxes"], wh)
-    events = ingest.read_events(wh, spark)
     reg = ingest.read_registry_months(wh, spark)
     all_months = silver.registry_month_list(reg)
     months = all_months if months is None else [m for m in all_months if m in set(months)]

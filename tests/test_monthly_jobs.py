@@ -7,10 +7,12 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from edflow import entrypoints
 from edflow.operators import logparse
-from edflow.plans import delay_summary, refresh, schemas, silver
+from edflow.plans import delay_summary, ingest, refresh, schemas, silver
 from edflow.plans.warehouse import Warehouse
 from edflow.plans.workspace import new_run_folder
+from edflow.sources.tables import path_exists
 from tests.conftest import rows
 
 AS_OF = datetime(2025, 2, 28)
@@ -92,6 +94,13 @@ def test_changed_months_are_found_and_rebuilt(spark, inputs, rebuilt):
     assert [r[:2] + r[3:] for r in got] == rows(again, "table", "month", "n_rows") and again.where("rebuilt").count() == 0
 
 
+def test_stored_events_are_read_and_not_written_again(spark, inputs, rebuilt):
+    wh = Warehouse(new_run_folder(spark, "t-stored"))
+    stays = entrypoints.build_silver_from(inputs, wh, AS_OF, "one", events=ingest.read_events(rebuilt, spark))
+    assert rows(stays, "site", "stay_id", "d_exit") == rows(silver.read_silver(rebuilt, spark), "site", "stay_id", "d_exit")
+    assert not path_exists(spark, wh.log_events)
+
+
 def test_only_months_with_changed_lines_are_parsed_again(spark, inputs, monkeypatch):
     wh = Warehouse(new_run_folder(spark, "t-lines"))
     refresh.full_rebuild(**inputs, wh=wh, as_of=AS_OF, run_id="one")
