@@ -101,7 +101,8 @@ def write_silver_from_visits(
     served, matches = stored(served, "source-visits"), stored(matches, "source-matches")
     rows = stamp(month_stays(served, matches, units), {"ingested_at": ingested_at, "run_id": run_id})
     rows = rows.select(*STAY_COLUMNS, F.col("ingested_at").cast("timestamp_ntz"), "run_id", "source_month")
-    replace_partitions(rows, wh.stays, "source_month", months, sort_by=["site", "stay_id"])
+    # Merging visits into stays has spread the rows over the tasks already.
+    replace_partitions(rows, wh.stays, "source_month", months, sort_by=["site", "stay_id"], spread=False)
     unmatched = matches.where(F.col("stay_id").isNull() & (month_key("arrival_minute") == F.col("source_month")))
     counted = unmatched.groupBy("source_month").agg(F.count("*").alias("n_visits"))
     every = visits.sparkSession.createDataFrame([(m,) for m in months], "source_month string")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edflow.operators.versions import latest_version
-from edflow.sources.tables import read_partitioned, replace_partitions
+from edflow.sources.tables import COMPRESSION, read_partitioned, replace_partitions
 
 
 def upsert(
@@ -49,7 +49,7 @@ def upsert(
     (
         merged.repartition(partition_col, *sort_keys)
         .sortWithinPartitions(partition_col, *sort_keys)
-        .write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+        .write.mode("overwrite").option("compression", COMPRESSION).partitionBy(partition_col).parquet(staging_path)
     )
     staged = spark.read.schema(schema).parquet(staging_path)
     replace_partitions(staged, path, partition_col, parts, sort_by=sort_keys)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edflow.sources.tables import COMPRESSION
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -36,5 +38,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     repeating the work behind it.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

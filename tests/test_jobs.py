@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from edflow.plans import batches, ingest, schemas
 from edflow.plans.upsert import upsert
 from edflow.plans.warehouse import Warehouse
-from edflow.plans.workspace import new_run_folder
+from edflow.plans.workspace import new_run_folder, stored
 from edflow.sources import tables
 from edflow.streaming import log_stream
 
@@ -123,3 +123,10 @@ def test_files_of_a_batch_do_not_grow_with_the_tasks(spark):
     table = spark.read.parquet(wh.log_batches).withColumn("file", F.input_file_name())
     files = table.groupBy("batch").agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows")).collect()
     assert len(files) == 4 and all(r["files"] <= ingest.PIECES_PER_BATCH and r["rows"] == 1000 for r in files)
+
+
+def test_written_tables_are_compressed_with_zstd(spark):
+    table, path = spark.range(3).withColumn("month", F.lit("2025-01")), new_run_folder(spark, "t-compressed")
+    tables.write_partitions(table, path, "month")
+    files = [*spark.read.parquet(path).inputFiles(), *stored(table, "t-compressed").inputFiles()]
+    assert files and all(".zstd." in f for f in files)
