@@ -110,7 +110,7 @@ def parse_log(raw: DataFrame) -> DataFrame:
     cd = F.col("clean_detail")
     splittable = ~F.col("action").isin(*UNSPLIT_ACTIONS)
     # where the code ends: at the first ':' or, failing that, at the '_' of a code reference
-    cut = F.when(splittable & cd.contains(":"), F.instr(cd, ":")).when(splittable & cd.rlike(_CODE_REF), F.instr(cd, "_"))
+    cut = F.when(splittable & cd.contains(":"), F.instr(cd, ":")).when(splittable & cd.contains("_") & cd.rlike(_CODE_REF), F.instr(cd, "_"))
     s6 = s5.select("*", cut.alias("_cut"))
     cut, header = F.col("_cut"), F.col("_header")
     s7 = s6.select(

@@ -21,10 +21,23 @@ def test_pad9(spark):
 def test_strip_and_decode(spark):
     assert one(spark, text.strip_whitespace, "\t 12  ") == "12"
     assert one(spark, text.decode_escapes, "a  \tb@047@c@059@d@092@e/nl/f g") == "a b/c;d\\e\\nf g"
+    assert one(spark, text.decode_escapes, "\xa0a\u2003\u2003b c\n@047@  /nl/@") == " a b c / \\n@"
+    assert one(spark, text.decode_escapes, None) is None
     assert one(spark, text.first_number, "18 mois") == 18
     assert one(spark, text.first_number, "inconnu") is None
 
 
+def test_white_space_at_one_end_only(spark):
+    for value, bare in (("\xa0é", "é"), ("a b\u3000", "a b"), ("é", "é"), (" \t", ""), ("", ""), (None, None)):
+        assert one(spark, text.strip_whitespace, value) == bare
+
+
+def test_text_around_a_separator(spark):
+    for value, before, after in (("a::b::c", "a", "b::c"), ("é:b", "é:b", None), ("::", "", ""), ("", "", None), (None, None, None)):
+        assert one(spark, lambda c: text.before_first(c, "::"), value) == before
+        assert one(spark, lambda c: text.after_first(c, "::"), value) == after
+
+
 def test_event_time_formats(spark):
     assert one(spark, times.event_time, "01/10/2025 10:14") == datetime(2025, 10, 1, 10, 14)
     assert one(spark, times.event_time, "1/9/2025 9:05") == datetime(2025, 9, 1, 9, 5)
