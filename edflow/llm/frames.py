@@ -53,6 +53,25 @@ def parts(spark: SparkSession, total: float, each: float) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / each), 1)
 
 
+# Bits for each value that a sieve holds, and at most in all.  Every executor keeps a row for 64 of them.
+SIEVE_BITS = 16
+MOST_SIEVE_BITS = 1 << 27
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, column: str, n_wanted: int) -> DataFrame:
+    """The rows whose ``column`` occurs in ``wanted``, and a few others.
+
+    Before a join of wide rows with few partners, this spares most of them the shuffle.  Hashes of the about ``n_wanted``
+    wanted values are marked in a table of bits, so it is far smaller than they are and has a largest size.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(min(SIEVE_BITS * n_wanted + 64, MOST_SIEVE_BITS)))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = wanted.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    marks = marks.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    met = rows.join(F.broadcast(marks), word == F.col("_word"))
+    return met.where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def slice_names() -> Iterator[str]:
     """Names for the slices that a task deals its rows into, as hexadecimal text.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edflow.llm.components import components
-from edflow.llm.frames import parts, slice_names, stored
+from edflow.llm.frames import parts, sifted, slice_names, stored
 from edflow.llm.words import LOWER, SPACED, split, text_slices
 
 SHINGLE_WORDS = 5
@@ -295,11 +295,11 @@ def similar_documents(documents: DataFrame, share: Fraction = SIMILARITY) -> Dat
 
     members = classes.drop("keys").join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
     dealt = stored(_tiles(members, share), "tiles")
-    total = dealt.agg(F.sum("load")).first()[0] or 0
+    total, n_dealt = dealt.agg(F.coalesce(F.sum("load"), F.lit(0)), F.count("*")).first()
     bucket = F.pmod(F.xxhash64("place"), F.lit(parts(documents.sparkSession, total, TILE_SHINGLES))).cast("int")
     dealt = dealt.groupBy("doc_id", "digest", "n_docs", bucket.alias("bucket")).agg(F.collect_list(F.struct("tile", "upper", "block")).alias("tiles"))
     where = "doc_id long, digest binary, n_docs long, bucket int, tiles array<struct<tile: string, upper: boolean, block: long>>"
-    sets = texts.join(dealt, "doc_id").mapInArrow(_sets, f"{where}, grams binary")
+    sets = sifted(texts, dealt, "doc_id", n_dealt).join(dealt, "doc_id").mapInArrow(_sets, f"{where}, grams binary")
     linked = stored(sets.groupBy("bucket").applyInArrow(_compare(share), "digest binary, a long, b long, n_links long"), "linked")
 
     groups = components(linked.select("a", "b")).withColumnRenamed("node", "doc_id")

@@ -10,7 +10,7 @@ import zstandard
 
 from edflow.llm import similar_sets
 from edflow.llm.benchmark_overlap import benchmark_overlap
-from edflow.llm.frames import slice_names
+from edflow.llm.frames import sifted, slice_names
 from edflow.llm.repeats import remove_repeats
 from edflow.llm.similar_sets import similar_documents
 from edflow.llm.text_quality import compression_verdict, rate_quality
@@ -150,3 +150,10 @@ def test_a_repeated_task_names_its_slices_as_before(spark):
     tasks = spark.range(40, numPartitions=4).mapInArrow(names, "name string, rows long")
     first, second = (sorted(r["name"] for r in tasks.collect()) for _ in range(2))
     assert first == second and len(set(first)) == 4
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 50)
+    kept = [r["id"] for r in sifted(rows, wanted.union(wanted), "id", 200).collect()]
+    assert set(range(-5000, 5000, 50)) <= set(kept)
+    assert len(kept) == len(set(kept)) < 1500
